@@ -1,0 +1,25 @@
+"""Small helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Control tables (boxes, model classes) up to this many rows are broadcast.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of a control table.  Past
+    the bound the frame is returned unhinted and Spark plans a shuffle join
+    (or broadcasts it anyway if adaptive execution measures it small).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for tables whose rows equal in ``keys`` are copies."""
+    return df.dropDuplicates(keys)

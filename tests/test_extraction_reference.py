@@ -1,0 +1,28 @@
+"""Extraction jobs equal their brute-force reference SQL on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from perivox.plans import extraction as X
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
+
+CASES = [
+    (X.points_in_boxes, X.POINTS_IN_BOXES_SQL, ["box_id", "point_id"]),
+    (X.chunks_in_boxes, X.CHUNKS_IN_BOXES_SQL, ["box_id", "level2_id"]),
+    (X.found_roots_per_box, X.FOUND_ROOTS_PER_BOX_SQL, ["box_id", "root_id"]),
+    (X.nearest_chunk_per_point, X.NEAREST_CHUNK_PER_POINT_SQL, ["box_id", "point_id"]),
+    (X.extract_point_features, X.EXTRACT_POINT_FEATURES_SQL, ["box_id", "point_id"]),
+    (X.extract_chunk_features, X.EXTRACT_CHUNK_FEATURES_SQL, ["box_id", "level2_id"]),
+    (X.root_summary_job, X.ROOT_SUMMARY_SQL, ["box_id", "root_id"]),
+    (X.score_points, X.SCORE_POINTS_SQL, ["point_id"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference(spark, duck_sf001, job, sql, key):
+    actual = job(spark, data_dir("sf0.01")).toPandas()
+    expected = duck_sf001.sql(sql).df()
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(actual, expected, key, rel=1e-9)
