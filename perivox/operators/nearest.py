@@ -21,11 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perivox.session import checkpoint_root
 
+_log = logging.getLogger(__name__)
+
 # Settle only within this fraction of the cell edge, so rounding in floor(c/h)
 # can never hide a target that is exactly one edge away.
 _SAFETY = 1.0 - 1e-9
@@ -49,7 +53,7 @@ def _explode_neighbours(df: DataFrame) -> DataFrame:
 def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: str,
             keys: Sequence[str] = (), coords: Sequence[str] = ("x", "y", "z"),
             distance_col: str = "distance", initial_edge: float = 5000.0,
-            growth: float = 2.0) -> DataFrame:
+            growth: float = 4.0) -> DataFrame:
     """For every source row, the nearest target row and its distance.
 
     Returns all columns of ``sources`` plus ``target_id`` and ``distance_col``,
@@ -78,6 +82,8 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
         F.col(target_id).alias("__tid"),
         F.col(xs).alias("__tx"), F.col(ys).alias("__ty"), F.col(zs).alias("__tz"))
     kcols = [f"__k_{k}" for k in keys]
+    # The narrow target side is read by every level; materialise it once.
+    tgt = tgt.checkpoint(eager=True)
 
     # Bounding box of each group's targets: how far a source may have to look.
     bounds_aggs = [F.min(f"__t{a}").alias(f"__lo{a}") for a in "xyz"] + \
@@ -128,6 +134,7 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
                      F.any_value("__reach").alias("__reach"))
                 .select(*kcols, "__sid", "__px", "__py", "__pz", "__row", "__reach", "__best"))
         best = best.checkpoint(eager=True)
+        _log.debug("nearest: level %d, cell edge %.0f", level, edge)
         radius = edge * _SAFETY
         done = (F.col("__reach") <= F.lit(radius)) | (
             F.col("__best").isNotNull() & (F.col("__best.d2") <= F.lit(radius * radius)))

@@ -65,15 +65,21 @@ def found_roots(box_pts: DataFrame) -> DataFrame:
     return box_pts.select("box_id", "root_id").distinct()
 
 
-def box_chunks(chunks: DataFrame, roots: DataFrame, grid: BoxGrid,
-               closed: bool = False) -> DataFrame:
-    """Chunks inside each box, only for objects that returned points there.
+def chunks_in_boxes_of(chunks: DataFrame, objects: DataFrame, grid: BoxGrid,
+                       closed: bool = False) -> DataFrame:
+    """Chunks inside each box whose (box_id, root_id) is listed in ``objects``.
 
     One row per (box_id, level2_id); repeated chunk rows collapse.  Chunks
     without a position are in no box.
     """
     tagged = _tag_boxes(chunks.select("root_id", "level2_id", "x", "y", "z",
                                       "size_nm3", "area_nm2"), grid, closed)
-    tagged = tagged.join(roots.select("box_id", "root_id"), ["box_id", "root_id"], "left_semi")
+    tagged = tagged.join(objects.select("box_id", "root_id"), ["box_id", "root_id"], "left_semi")
     return (tagged.dropDuplicates(["box_id", "root_id", "level2_id"])
             .select(*CHUNK_COLUMNS))
+
+
+def box_chunks(chunks: DataFrame, roots: DataFrame, grid: BoxGrid,
+               closed: bool = False) -> DataFrame:
+    """Chunks inside each box, only for objects that returned points there."""
+    return chunks_in_boxes_of(chunks, roots, grid, closed)

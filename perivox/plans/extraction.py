@@ -20,7 +20,7 @@ from perivox.functions.scoring import LinearModel
 from perivox.operators.boxes import box_grid, snap_boxes
 from perivox.operators.nearest import nearest
 from perivox.operators.pooling import attach_chunk_predictions, pool_posteriors, root_summary
-from perivox.operators.selection import box_chunks, box_points, found_roots
+from perivox.operators.selection import box_chunks, box_points, chunks_in_boxes_of, found_roots
 from perivox.sources.tables import Tables
 
 
@@ -89,18 +89,32 @@ class FeatureExtraction:
         return box_points(self.points, self.targets, self.grid, None,
                           self.components, True, self.closed)
 
+    @cached_property
+    def target_chunks(self) -> DataFrame:
+        """Box chunks of every target object, with or without box points.
+
+        The candidates of the nearest-chunk search: an object without box
+        points has no point to match, so the result equals a search over
+        ``box_chunks`` while the points are scanned only once.
+        """
+        return chunks_in_boxes_of(self.chunks, self.targets, self.grid, self.closed)
+
     @cached_property
     def found_roots(self) -> DataFrame:
+        if "point_features" in self.__dict__:
+            return found_roots(self.point_features)
         return found_roots(self.box_points(scored=False).drop("embedding"))
 
     @cached_property
     def box_chunks(self) -> DataFrame:
+        if "point_features" in self.__dict__:
+            return self.target_chunks.join(self.found_roots, ["box_id", "root_id"], "left_semi")
         return box_chunks(self.chunks, self.found_roots, self.grid, self.closed)
 
     @cached_property
     def point_features(self) -> DataFrame:
         pts = self.box_points(scored=True)
-        matched = nearest(pts, self.box_chunks, "point_id", "level2_id",
+        matched = nearest(pts, self.target_chunks, "point_id", "level2_id",
                           keys=("box_id", "root_id"), distance_col="distance_to_level2",
                           initial_edge=self.cell_edge_nm)
         cols = ["box_id", "point_id", "root_id", "x", "y", "z"]
@@ -115,6 +129,7 @@ class FeatureExtraction:
 
     @cached_property
     def chunk_features(self) -> DataFrame:
+        self.point_features
         return attach_chunk_predictions(self.box_chunks, self.pooled).select(
             "box_id", "root_id", "level2_id", "x", "y", "z", "size_nm3", "area_nm2",
             "n_embedding_pts", *self.posterior_columns, "pred_label")
@@ -157,7 +172,7 @@ def nearest_chunk_per_point(spark: SparkSession, folder: str) -> DataFrame:
     """Each box point's nearest chunk of its own object in the same box."""
     ex = _extraction(spark, folder)
     pts = ex.box_points(scored=False).drop("embedding")
-    return nearest(pts, ex.box_chunks, "point_id", "level2_id", keys=("box_id", "root_id"),
+    return nearest(pts, ex.target_chunks, "point_id", "level2_id", keys=("box_id", "root_id"),
                    distance_col="distance_to_level2", initial_edge=ex.cell_edge_nm
                    ).select("box_id", "point_id", "root_id", "level2_id", "distance_to_level2")
 
