@@ -89,9 +89,11 @@ def score(df: DataFrame, model: LinearModel, embedding: str = "embedding",
           keep_embedding: bool = True) -> DataFrame:
     """Add ``{class}_posterior`` columns and ``pred_label`` (argmax) to ``df``.
 
-    Rows must carry a valid embedding (see :func:`valid_embedding`).  The
-    posteriors are computed once and the label is derived from them, so the
-    two never disagree.
+    Rows must carry a valid embedding (see :func:`valid_embedding`); every
+    such row gets a label.  The posteriors are computed once and the label
+    is derived from them, so the two never disagree.  Filter on the outputs
+    only after a shuffle or checkpoint: a filter pushed below the scoring
+    projections would repeat the class scores inside the predicate.
     """
     names = [posterior_column(c) for c in model.classes]
     tmp = [f"__logit_{i}" for i in range(len(names))]

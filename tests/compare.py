@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections.abc import Sequence
 
@@ -22,6 +23,11 @@ def _norm(v):
         return [_norm(x) for x in v]
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is not None else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v.replace(tzinfo=None) if v.tzinfo is None else v).tz_localize(None) \
+            if v.tzinfo is not None else pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 
