@@ -49,15 +49,16 @@ class LinearModel:
                    one_vs_rest)
 
     def logits(self, embedding: str = "embedding") -> list[Column]:
-        """One linear score per class; components are widened to double first."""
-        comps = [F.get(F.col(embedding), j).cast("double") for j in range(self.components)]
+        """One linear score per class; components are widened to double first.
+
+        Each score is written as one SQL expression (a literal sum of
+        products), parsed once in the JVM and compiled by code generation.
+        """
+        comps = [f"CAST(get(`{embedding}`, {j}) AS DOUBLE)" for j in range(self.components)]
         out = []
         for b, ws in zip(self.intercepts, self.weights):
-            total = F.lit(b)
-            for c, w in zip(comps, ws):
-                if w != 0.0:
-                    total = total + c * F.lit(w)
-            out.append(total)
+            terms = [f"({b!r}D)"] + [f"{c} * ({w!r}D)" for c, w in zip(comps, ws) if w != 0.0]
+            out.append(F.expr(" + ".join(terms)))
         return out
 
     def posteriors_from_logits(self, logits: Sequence[Column]) -> list[Column]:

@@ -23,10 +23,10 @@ from collections.abc import Sequence
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from perivox.session import checkpoint_root
+from perivox.session import checkpoint_root, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -40,12 +40,14 @@ def _cells(prefix: str, edge: float) -> dict[str, Column]:
     return {f"__c{a}": F.floor(F.col(f"{prefix}{a}") / e).cast("long") for a in "xyz"}
 
 
+_NEIGHBOUR_OFFSETS = "array(" + ", ".join(
+    f"named_struct('x', {dx}, 'y', {dy}, 'z', {dz})"
+    for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)) + ")"
+
+
 def _explode_neighbours(df: DataFrame) -> DataFrame:
     """Each row once for every cell of the 3 x 3 x 3 block around its own."""
-    offsets = F.array(*[F.struct(F.lit(dx).alias("x"), F.lit(dy).alias("y"),
-                                 F.lit(dz).alias("z"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)])
-    df = df.withColumn("__off", F.explode(offsets))
+    df = df.withColumn("__off", F.explode(F.expr(_NEIGHBOUR_OFFSETS)))
     return df.withColumns({f"__c{a}": F.col(f"__c{a}") + F.col(f"__off.{a}")
                            for a in "xyz"}).drop("__off")
 
@@ -53,18 +55,24 @@ def _explode_neighbours(df: DataFrame) -> DataFrame:
 def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: str,
             keys: Sequence[str] = (), coords: Sequence[str] = ("x", "y", "z"),
             distance_col: str = "distance", initial_edge: float = 5000.0,
-            growth: float = 4.0) -> DataFrame:
+            growth: float = 4.0, search_bounds: Sequence[str] | None = None) -> DataFrame:
     """For every source row, the nearest target row and its distance.
 
-    Returns all columns of ``sources`` plus ``target_id`` and ``distance_col``,
+    Returns the columns of ``sources`` plus ``target_id`` and ``distance_col``,
     one row per source row.  Only the id and position of the targets are
     used; join further target columns afterwards on ``target_id``.
+
+    ``search_bounds`` optionally names six source columns (x, y, z minimum,
+    then maximum) of a region known to hold every target the source could
+    match, such as the box both lie in.  They replace a join with the
+    bounding boxes of the groups' targets, and are not returned.
     """
     keys = list(keys)
     spark = sources.sparkSession
     checkpoint_root(spark)
     xs, ys, zs = coords
-    src_cols = sources.columns
+    hint_cols = list(search_bounds or [])
+    src_cols = [c for c in sources.columns if c not in hint_cols]
     if target_id in src_cols or distance_col in src_cols:
         raise ValueError("sources already hold the output columns")
 
@@ -74,7 +82,9 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
         *[F.col(k).alias(f"__k_{k}") for k in keys],
         F.col(source_id).alias("__sid"),
         F.when(has_pos, F.col(xs)).alias("__px"), F.when(has_pos, F.col(ys)).alias("__py"),
-        F.when(has_pos, F.col(zs)).alias("__pz"), payload)
+        F.when(has_pos, F.col(zs)).alias("__pz"), payload,
+        *[F.col(c).alias(f"__{'lo' if i < 3 else 'hi'}{'xyz'[i % 3]}")
+          for i, c in enumerate(hint_cols)])
 
     tgt = targets.where(F.col(coords[0]).isNotNull() & F.col(coords[1]).isNotNull()
                         & F.col(coords[2]).isNotNull()).select(
@@ -83,12 +93,14 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
         F.col(xs).alias("__tx"), F.col(ys).alias("__ty"), F.col(zs).alias("__tz"))
     kcols = [f"__k_{k}" for k in keys]
     # The narrow target side is read by every level; materialise it once.
-    tgt = tgt.checkpoint(eager=True)
+    tgt = materialize(tgt, "nearest-targets")
 
     # Bounding box of each group's targets: how far a source may have to look.
     bounds_aggs = [F.min(f"__t{a}").alias(f"__lo{a}") for a in "xyz"] + \
                   [F.max(f"__t{a}").alias(f"__hi{a}") for a in "xyz"]
-    if kcols:
+    if hint_cols:
+        pass
+    elif kcols:
         bounds = tgt.groupBy(*kcols).agg(*bounds_aggs)
         located = located.join(bounds, kcols, "left")
     else:
@@ -133,14 +145,20 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
                      F.any_value("__pz").alias("__pz"), F.any_value("__row").alias("__row"),
                      F.any_value("__reach").alias("__reach"))
                 .select(*kcols, "__sid", "__px", "__py", "__pz", "__row", "__reach", "__best"))
-        best = best.checkpoint(eager=True)
-        _log.debug("nearest: level %d, cell edge %.0f", level, edge)
         radius = edge * _SAFETY
         done = (F.col("__reach") <= F.lit(radius)) | (
             F.col("__best").isNotNull() & (F.col("__best.d2") <= F.lit(radius * radius)))
-        settled.append(best.where(done))
-        remaining = best.where(~done).drop("__best")
-        if remaining.limit(1).count() == 0:
+        # The count of unsettled sources is observed while the level is
+        # written, so deciding whether to go on costs no extra job.
+        progress = Observation(f"nearest-level{level}")
+        best = best.withColumn("__done", done).observe(
+            progress, F.count_if(~F.col("__done")).alias("unsettled"))
+        best = materialize(best, f"nearest-level{level}")
+        unsettled = progress.get["unsettled"]
+        _log.debug("nearest: level %d, cell edge %.0f, %d unsettled", level, edge, unsettled)
+        settled.append(best.where(F.col("__done")))
+        remaining = best.where(~F.col("__done")).drop("__best", "__done")
+        if unsettled == 0:
             break
         edge *= growth
         level += 1

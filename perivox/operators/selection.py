@@ -21,8 +21,12 @@ POINT_COLUMNS = ["box_id", "point_id", "root_id", "x", "y", "z"]
 CHUNK_COLUMNS = ["box_id", "root_id", "level2_id", "x", "y", "z", "size_nm3", "area_nm2"]
 
 
-def _tag_boxes(rows: DataFrame, grid: BoxGrid, closed: bool = False) -> DataFrame:
-    """Rows joined to every box that contains their x, y, z position."""
+def _tag_boxes(rows: DataFrame, grid: BoxGrid, closed: bool = False,
+               keep_bounds: bool = False) -> DataFrame:
+    """Rows joined to every box that contains their x, y, z position.
+
+    With ``keep_bounds`` the snapped box bounds stay as ``b_{axis}_{min,max}``.
+    """
     boxes = grid.cells.select("box_id", "gx", "gy", "gz",
                               *[F.col(c).alias(f"b_{c}") for c in BOUND_COLUMNS])
     located = (rows.where(F.col("x").isNotNull() & F.col("y").isNotNull()
@@ -31,13 +35,14 @@ def _tag_boxes(rows: DataFrame, grid: BoxGrid, closed: bool = False) -> DataFram
                .withColumns(grid_cell_columns(grid)))
     return (located.join(boxes, ["gx", "gy", "gz"])
             .where(in_box(box_prefix="b_", closed=closed))
-            .drop("gx", "gy", "gz", *[f"b_{c}" for c in BOUND_COLUMNS]))
+            .drop("gx", "gy", "gz", *([] if keep_bounds else [f"b_{c}" for c in BOUND_COLUMNS])))
 
 
 def box_points(points: DataFrame, targets: DataFrame, grid: BoxGrid,
                model: LinearModel | None = None,
                components: int = EMBEDDING_COMPONENTS,
-               keep_embedding: bool = True, closed: bool = False) -> DataFrame:
+               keep_embedding: bool = True, closed: bool = False,
+               keep_bounds: bool = False) -> DataFrame:
     """Embedding points of each box's target objects inside the snapped box.
 
     One row per (box_id, point_id): repeated point rows collapse, a point in
@@ -48,13 +53,14 @@ def box_points(points: DataFrame, targets: DataFrame, grid: BoxGrid,
     cols = ["point_id", "root_id", "x", "y", "z", "embedding"]
     pts = (points.select(*cols)
            .where(valid_embedding("embedding", components)))
-    tagged = _tag_boxes(pts, grid, closed)
+    tagged = _tag_boxes(pts, grid, closed, keep_bounds)
     wanted = targets.select("box_id", "root_id")
     tagged = tagged.join(wanted, ["box_id", "root_id"], "left_semi")
     # Copies share point_id (and therefore root_id); keying the de-duplication
     # on (box_id, root_id, point_id) reuses the partitioning of the join.
     tagged = tagged.dropDuplicates(["box_id", "root_id", "point_id"])
-    tagged = tagged.select("box_id", "point_id", "root_id", "x", "y", "z", "embedding")
+    tagged = tagged.select("box_id", "point_id", "root_id", "x", "y", "z", "embedding",
+                           *([f"b_{c}" for c in BOUND_COLUMNS] if keep_bounds else []))
     if model is not None:
         return score(tagged, model, "embedding", keep_embedding)
     return tagged if keep_embedding else tagged.drop("embedding")

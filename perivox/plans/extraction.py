@@ -24,6 +24,9 @@ from perivox.operators.selection import box_chunks, box_points, chunks_in_boxes_
 from perivox.sources.tables import Tables
 
 
+BOX_BOUND_HINTS = [f"b_{a}_{s}" for s in ("min", "max") for a in "xyz"]
+
+
 class FeatureExtraction:
     """The extraction of one set of input tables; stages are built on demand.
 
@@ -81,13 +84,23 @@ class FeatureExtraction:
     def grid(self):
         return box_grid(self.snapped)
 
-    def box_points(self, scored: bool = False) -> DataFrame:
+    def box_points(self, scored: bool = False, keep_bounds: bool = False) -> DataFrame:
         """Box points, optionally scored (unscored ones keep the embedding)."""
         if scored:
             return box_points(self.points, self.targets, self.grid, self.model,
-                              self.components, self.keep_embedding, self.closed)
+                              self.components, self.keep_embedding, self.closed, keep_bounds)
         return box_points(self.points, self.targets, self.grid, None,
-                          self.components, True, self.closed)
+                          self.components, True, self.closed, keep_bounds)
+
+    def match_chunks(self, pts: DataFrame) -> DataFrame:
+        """Nearest box chunk of each box point's own object (NULL if none).
+
+        The box bounds enclose every candidate chunk of a point, which lets
+        the search stop without a per-object bounds join.
+        """
+        return nearest(pts, self.target_chunks, "point_id", "level2_id",
+                       keys=("box_id", "root_id"), distance_col="distance_to_level2",
+                       initial_edge=self.cell_edge_nm, search_bounds=BOX_BOUND_HINTS)
 
     @cached_property
     def target_chunks(self) -> DataFrame:
@@ -113,10 +126,7 @@ class FeatureExtraction:
 
     @cached_property
     def point_features(self) -> DataFrame:
-        pts = self.box_points(scored=True)
-        matched = nearest(pts, self.target_chunks, "point_id", "level2_id",
-                          keys=("box_id", "root_id"), distance_col="distance_to_level2",
-                          initial_edge=self.cell_edge_nm)
+        matched = self.match_chunks(self.box_points(scored=True, keep_bounds=True))
         cols = ["box_id", "point_id", "root_id", "x", "y", "z"]
         if self.keep_embedding:
             cols.append("embedding")
@@ -171,10 +181,8 @@ def found_roots_per_box(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_chunk_per_point(spark: SparkSession, folder: str) -> DataFrame:
     """Each box point's nearest chunk of its own object in the same box."""
     ex = _extraction(spark, folder)
-    pts = ex.box_points(scored=False).drop("embedding")
-    return nearest(pts, ex.target_chunks, "point_id", "level2_id", keys=("box_id", "root_id"),
-                   distance_col="distance_to_level2", initial_edge=ex.cell_edge_nm
-                   ).select("box_id", "point_id", "root_id", "level2_id", "distance_to_level2")
+    pts = ex.box_points(scored=False, keep_bounds=True).drop("embedding")
+    return ex.match_chunks(pts).select("box_id", "point_id", "root_id", "level2_id", "distance_to_level2")
 
 
 def root_summary_job(spark: SparkSession, folder: str) -> DataFrame:
