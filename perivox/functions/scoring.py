@@ -8,6 +8,7 @@ the per-row path.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -57,7 +58,11 @@ class LinearModel:
         comps = [f"CAST(get(`{embedding}`, {j}) AS DOUBLE)" for j in range(self.components)]
         out = []
         for b, ws in zip(self.intercepts, self.weights):
-            terms = [f"({b!r}D)"] + [f"{c} * ({w!r}D)" for c, w in zip(comps, ws) if w != 0.0]
+            values = [float(b)] + [float(w) for w in ws]
+            if not all(math.isfinite(v) for v in values):
+                raise ValueError("model weights and intercepts must be finite")
+            terms = [f"({values[0]!r}D)"] + [f"{c} * ({w!r}D)"
+                                             for c, w in zip(comps, values[1:]) if w != 0.0]
             out.append(F.expr(" + ".join(terms)))
         return out
 

@@ -81,3 +81,14 @@ FROM r GROUP BY box_id, CAST(timezone('UTC', requested_at) AS DATE)"""
 
 ENQUEUE_ALL_BOXES_SQL = """
 SELECT box_id, box_name FROM boxes"""
+
+
+def extract_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk features of every requested box, produced from the request stream."""
+    from perivox.sources.results import CHUNK_FEATURES, read_results
+    from perivox.streaming.incremental import run_incremental
+
+    t = Tables(spark, folder)
+    base = scratch_path(spark, "incremental")
+    run_incremental(spark, t, folder, f"{base}/out", f"{base}/state", "requests.parquet")
+    return read_results(spark, f"{base}/out", CHUNK_FEATURES)
