@@ -35,6 +35,14 @@ _log = logging.getLogger(__name__)
 _SAFETY = 1.0 - 1e-9
 
 
+def _located(*coords: str) -> Column:
+    """All coordinates present and not NaN."""
+    cond = F.lit(True)
+    for c in coords:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return cond
+
+
 def _cells(prefix: str, edge: float) -> dict[str, Column]:
     e = F.lit(float(edge))
     return {f"__c{a}": F.floor(F.col(f"{prefix}{a}") / e).cast("long") for a in "xyz"}
@@ -62,6 +70,9 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
     one row per source row.  Only the id and position of the targets are
     used; join further target columns afterwards on ``target_id``.
 
+    Source rows equal in ``keys`` and ``source_id`` are taken as copies of
+    one source and give one output row.
+
     ``search_bounds`` optionally names six source columns (x, y, z minimum,
     then maximum) of a region known to hold every target the source could
     match, such as the box both lie in.  They replace a join with the
@@ -76,7 +87,7 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
     if target_id in src_cols or distance_col in src_cols:
         raise ValueError("sources already hold the output columns")
 
-    has_pos = F.col(xs).isNotNull() & F.col(ys).isNotNull() & F.col(zs).isNotNull()
+    has_pos = _located(xs, ys, zs)
     payload = F.struct(*[F.col(c) for c in src_cols]).alias("__row")
     located = sources.select(
         *[F.col(k).alias(f"__k_{k}") for k in keys],
@@ -86,8 +97,7 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
         *[F.col(c).alias(f"__{'lo' if i < 3 else 'hi'}{'xyz'[i % 3]}")
           for i, c in enumerate(hint_cols)])
 
-    tgt = targets.where(F.col(coords[0]).isNotNull() & F.col(coords[1]).isNotNull()
-                        & F.col(coords[2]).isNotNull()).select(
+    tgt = targets.where(_located(xs, ys, zs)).select(
         *[F.col(k).alias(f"__k_{k}") for k in keys],
         F.col(target_id).alias("__tid"),
         F.col(xs).alias("__tx"), F.col(ys).alias("__ty"), F.col(zs).alias("__tz"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from perivox.config import EMBEDDING_COMPONENTS
 from perivox.functions.geometry import in_box
+from perivox.functions.labels import argmax_label, posterior_column
 from perivox.functions.scoring import LinearModel, score, valid_embedding
 from perivox.operators.boxes import BOUND_COLUMNS, BoxGrid, envelope_filter, grid_cell_columns
 
@@ -42,13 +43,16 @@ def box_points(points: DataFrame, targets: DataFrame, grid: BoxGrid,
                model: LinearModel | None = None,
                components: int = EMBEDDING_COMPONENTS,
                keep_embedding: bool = True, closed: bool = False,
-               keep_bounds: bool = False) -> DataFrame:
+               keep_bounds: bool = False, deduplicate: bool = True) -> DataFrame:
     """Embedding points of each box's target objects inside the snapped box.
 
     One row per (box_id, point_id): repeated point rows collapse, a point in
     two boxes gives two rows.  Points without a valid ``components``-long
     embedding are left out.  With a ``model`` the rows are scored in the same
-    stage (``{class}_posterior``, ``pred_label``).
+    stage (``{class}_posterior``, ``pred_label``); ``keep_bounds`` adds the
+    snapped bounds of the box as ``b_{axis}_{min,max}``.  With
+    ``deduplicate=False`` repeated rows are kept, for a consumer that
+    collapses them itself.
     """
     cols = ["point_id", "root_id", "x", "y", "z", "embedding"]
     pts = (points.select(*cols)
@@ -56,14 +60,28 @@ def box_points(points: DataFrame, targets: DataFrame, grid: BoxGrid,
     tagged = _tag_boxes(pts, grid, closed, keep_bounds)
     wanted = targets.select("box_id", "root_id")
     tagged = tagged.join(wanted, ["box_id", "root_id"], "left_semi")
-    # Copies share point_id (and therefore root_id); keying the de-duplication
-    # on (box_id, root_id, point_id) reuses the partitioning of the join.
-    tagged = tagged.dropDuplicates(["box_id", "root_id", "point_id"])
-    tagged = tagged.select("box_id", "point_id", "root_id", "x", "y", "z", "embedding",
-                           *([f"b_{c}" for c in BOUND_COLUMNS] if keep_bounds else []))
+    out_cols = ["box_id", "point_id", "root_id", "x", "y", "z"]
+    if keep_embedding or model is None:
+        out_cols.append("embedding")
+    out_cols += [f"b_{c}" for c in BOUND_COLUMNS] if keep_bounds else []
+    label = None
     if model is not None:
-        return score(tagged, model, "embedding", keep_embedding)
-    return tagged if keep_embedding else tagged.drop("embedding")
+        # Score before collapsing copies: the embedding can then be dropped
+        # ahead of the shuffle, and the label is derived after it.
+        tagged = score(tagged, model, "embedding", keep_embedding=True)
+        names = [posterior_column(c) for c in model.classes]
+        out_cols += names
+        label = argmax_label([F.col(n) for n in names], model.classes)
+    tagged = tagged.select(*out_cols)
+    if deduplicate:
+        # Copies share point_id (and therefore root_id); keying on
+        # (box_id, root_id, point_id) reuses the partitioning of the join.
+        tagged = tagged.dropDuplicates(["box_id", "root_id", "point_id"])
+    if label is not None:
+        tagged = tagged.withColumn("pred_label", label)
+    if not keep_embedding and "embedding" in tagged.columns:
+        tagged = tagged.drop("embedding")
+    return tagged
 
 
 def found_roots(box_pts: DataFrame) -> DataFrame:

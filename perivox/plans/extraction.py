@@ -84,13 +84,15 @@ class FeatureExtraction:
     def grid(self):
         return box_grid(self.snapped)
 
-    def box_points(self, scored: bool = False, keep_bounds: bool = False) -> DataFrame:
+    def box_points(self, scored: bool = False, keep_bounds: bool = False,
+                   deduplicate: bool = True) -> DataFrame:
         """Box points, optionally scored (unscored ones keep the embedding)."""
         if scored:
             return box_points(self.points, self.targets, self.grid, self.model,
-                              self.components, self.keep_embedding, self.closed, keep_bounds)
+                              self.components, self.keep_embedding, self.closed, keep_bounds,
+                              deduplicate)
         return box_points(self.points, self.targets, self.grid, None,
-                          self.components, True, self.closed, keep_bounds)
+                          self.components, True, self.closed, keep_bounds, deduplicate)
 
     def match_chunks(self, pts: DataFrame) -> DataFrame:
         """Nearest box chunk of each box point's own object (NULL if none).
@@ -126,7 +128,9 @@ class FeatureExtraction:
 
     @cached_property
     def point_features(self) -> DataFrame:
-        matched = self.match_chunks(self.box_points(scored=True, keep_bounds=True))
+        # The nearest-chunk search collapses repeated point rows itself.
+        matched = self.match_chunks(self.box_points(scored=True, keep_bounds=True,
+                                                    deduplicate=False))
         cols = ["box_id", "point_id", "root_id", "x", "y", "z"]
         if self.keep_embedding:
             cols.append("embedding")
@@ -181,7 +185,7 @@ def found_roots_per_box(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_chunk_per_point(spark: SparkSession, folder: str) -> DataFrame:
     """Each box point's nearest chunk of its own object in the same box."""
     ex = _extraction(spark, folder)
-    pts = ex.box_points(scored=False, keep_bounds=True).drop("embedding")
+    pts = ex.box_points(scored=False, keep_bounds=True, deduplicate=False).drop("embedding")
     return ex.match_chunks(pts).select("box_id", "point_id", "root_id", "level2_id", "distance_to_level2")
 
 

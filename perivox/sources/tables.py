@@ -92,15 +92,13 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def _normalised(field: T.StructField) -> Column:
-    """Column in its schema type; a floating NaN becomes NULL.
+    """Column in its schema type.
 
-    ``avg`` would propagate NaN and ``array_max`` would pick it, so missing
-    measurements are NULL everywhere in the jobs.
+    Columns are not wrapped in further expressions, so filters on them still
+    reach the Parquet scan.  A NaN coordinate fails every in-box test and
+    counts as a missing position in the nearest-chunk search.
     """
-    c = F.col(field.name).cast(field.dataType)
-    if isinstance(field.dataType, T.DoubleType):
-        c = F.nanvl(c, F.lit(None).cast("double"))
-    return c.alias(field.name)
+    return F.col(field.name).cast(field.dataType).alias(field.name)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
