@@ -1,9 +1,11 @@
-"""Linear softmax scoring of embedding arrays as plain column arithmetic.
+"""Linear softmax scoring of embedding arrays.
 
 The fitted model is small (classes x components weights), so it is read to
-the driver once and written into the plan as literals: every posterior is a
-sum of products that whole-stage code generation compiles, with no Python in
-the per-row path.
+the driver once and shipped with the plan.  By default each Arrow batch of
+embeddings is scored with one NumPy matrix product (``method="arrow"``).
+``method="expression"`` writes every class score as a literal sum of
+products instead; that keeps the work in the JVM, but the generated method
+is too large for the JIT compiler and runs several times slower.
 """
 
 from __future__ import annotations
@@ -12,8 +14,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from perivox.functions.labels import argmax_label, posterior_column
 
@@ -91,23 +96,51 @@ def valid_embedding(embedding: str = "embedding", components: int = 64) -> Colum
             & F.forall(e, lambda v: v.isNotNull() & ~F.isnan(v)))
 
 
+def _arrow_posteriors(model: LinearModel, embedding: str) -> Column:
+    """Array of class posteriors, computed per Arrow batch with NumPy."""
+    weights = np.asarray(model.weights, dtype=np.float64)
+    intercepts = np.asarray(model.intercepts, dtype=np.float64)
+    one_vs_rest = model.one_vs_rest
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def posteriors(batch: pd.Series) -> pd.Series:
+        if len(batch) == 0:
+            return pd.Series([], dtype=object)
+        x = np.stack(batch.to_numpy()).astype(np.float64)
+        z = x @ weights.T + intercepts
+        if one_vs_rest:
+            p = 1.0 / (1.0 + np.exp(-z))
+        else:
+            p = np.exp(z - z.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        return pd.Series(list(p))
+
+    return posteriors(F.col(embedding))
+
+
 def score(df: DataFrame, model: LinearModel, embedding: str = "embedding",
-          keep_embedding: bool = True) -> DataFrame:
+          keep_embedding: bool = True, method: str = "arrow") -> DataFrame:
     """Add ``{class}_posterior`` columns and ``pred_label`` (argmax) to ``df``.
 
     Rows must carry a valid embedding (see :func:`valid_embedding`); every
     such row gets a label.  The posteriors are computed once and the label
-    is derived from them, so the two never disagree.  Filter on the outputs
-    only after a shuffle or checkpoint: a filter pushed below the scoring
-    projections would repeat the class scores inside the predicate.
+    is derived from them, so the two never disagree.
     """
     names = [posterior_column(c) for c in model.classes]
-    tmp = [f"__logit_{i}" for i in range(len(names))]
-    # Scores first, in their own projection, so each 64-term sum is computed
-    # once per row and not repeated inside every posterior.
-    scored = df.withColumns(dict(zip(tmp, model.logits(embedding))))
-    probs = model.posteriors_from_logits([F.col(t) for t in tmp])
-    scored = scored.withColumns(dict(zip(names, probs))).drop(*tmp)
+    if method == "arrow":
+        scored = df.withColumn("__p", _arrow_posteriors(model, embedding))
+        scored = scored.withColumns({n: F.col("__p")[i] for i, n in enumerate(names)}).drop("__p")
+    elif method == "expression":
+        tmp = [f"__logit_{i}" for i in range(len(names))]
+        # Scores first, in their own projection, so each sum is computed once
+        # per row and not repeated inside every posterior.  Filter on the
+        # outputs only after a shuffle: a filter pushed below these
+        # projections would repeat the class scores inside the predicate.
+        scored = df.withColumns(dict(zip(tmp, model.logits(embedding))))
+        probs = model.posteriors_from_logits([F.col(t) for t in tmp])
+        scored = scored.withColumns(dict(zip(names, probs))).drop(*tmp)
+    else:
+        raise ValueError(f"unknown scoring method {method!r}")
     scored = scored.withColumn("pred_label",
                                argmax_label([F.col(n) for n in names], model.classes))
     if not keep_embedding:

@@ -86,13 +86,15 @@ def test_softmax_matches_numpy_and_ties_go_to_first_class(spark):
     x = rng.normal(size=(20, 8)).astype(np.float32)
     df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)],
                                "id long, embedding array<float>")
-    got = sorted(score(df, model).collect(), key=lambda r: r.id)
     z = x.astype(np.float64) @ w.T + b
     p = np.exp(z - z.max(axis=1, keepdims=True))
     p /= p.sum(axis=1, keepdims=True)
-    for r, row in zip(got, p):
-        assert [r.a_posterior, r.b_posterior, r.c_posterior] == pytest.approx(list(row), rel=1e-12)
-        assert r.pred_label == "abc"[int(np.argmax(row))]
+    for method in ("arrow", "expression"):
+        got = sorted(score(df, model, method=method).collect(), key=lambda r: r.id)
+        for r, row in zip(got, p):
+            assert [r.a_posterior, r.b_posterior, r.c_posterior] == \
+                pytest.approx(list(row), rel=1e-12)
+            assert r.pred_label == "abc"[int(np.argmax(row))]
     tie = spark.createDataFrame([(0.5, 0.5, 0.1), (None, None, None)], "p double, q double, r double")
     labels = [r.l for r in tie.select(argmax_label([F.col("p"), F.col("q"), F.col("r")],
                                                    ["x", "y", "z"]).alias("l")).collect()]
