@@ -131,6 +131,18 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
     edge = float(initial_edge)
     level = 0
     while True:
+        if level == 1 and hint_cols and kcols:
+            # The few sources still unsettled learn their group's target
+            # bounds: a group without targets settles now, and a tighter
+            # bound than the hint settles the others sooner.
+            group_bounds = tgt.groupBy(*kcols).agg(*bounds_aggs)
+            group_reach = F.greatest(*[F.greatest(F.abs(F.col(f"__p{a}") - F.col(f"__lo{a}")),
+                                                  F.abs(F.col(f"__p{a}") - F.col(f"__hi{a}")))
+                                       for a in "xyz"])
+            remaining = (remaining.join(group_bounds, kcols, "left")
+                         .withColumn("__reach", F.when(F.col("__lox").isNull(), F.lit(-1.0))
+                                     .otherwise(F.least(F.col("__reach"), group_reach)))
+                         .drop(*[f"__{e}{a}" for e in ("lo", "hi") for a in "xyz"]))
         pts = remaining.withColumns(_cells("__p", edge))
         cands = tgt.withColumns(_cells("__t", edge))
         on = kcols + ["__cx", "__cy", "__cz"]

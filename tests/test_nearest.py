@@ -70,3 +70,20 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = nearest(p.repartition(1), c, "point_id", "level2_id", keys=("g",)).collect()
     b = nearest(p.repartition(7), c.repartition(5), "point_id", "level2_id", keys=("g",)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_search_bound_hints_give_the_same_result(spark):
+    from pyspark.sql import functions as F
+
+    points, chunks = _case(4)
+    p = spark.createDataFrame(points, "point_id long, g long, x double, y double, z double")
+    c = spark.createDataFrame(chunks, "level2_id long, g long, x double, y double, z double")
+    # A region holding every chunk: the hint the caller may pass instead of
+    # letting the search compute per-group bounds up front.
+    hints = {"lx": -1e6, "ly": -1e6, "lz": -1e6, "hx": 2e6, "hy": 2e6, "hz": 2e6}
+    ph = p.withColumns({k: F.lit(v) for k, v in hints.items()})
+    got = nearest(ph, c, "point_id", "level2_id", keys=("g",), initial_edge=3000.0,
+                  search_bounds=list(hints)).collect()
+    assert set(got[0].asDict()) == {"point_id", "g", "x", "y", "z", "level2_id", "distance"}
+    want = _brute(points, chunks, True)
+    assert {r.point_id: r.level2_id for r in got} == {k: v[0] for k, v in want.items()}
