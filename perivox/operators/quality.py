@@ -33,11 +33,18 @@ def _tagged(df: DataFrame, table: str, reason: str, condition: Column) -> DataFr
 
 
 def _repeats(df: DataFrame, table: str) -> DataFrame:
-    """Every copy beyond the first of rows equal in the table's copy key."""
+    """Every copy beyond the first of rows equal in the table's copy key.
+
+    Keys held more than once are found with a narrow aggregation first, so
+    only the rows of those keys are shuffled with their full contents.
+    """
     keys = COPY_KEYS[table]
+    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select(*keys))
     w = Window.partitionBy(*keys).orderBy(*[F.col(k) for k in keys])
-    return _tagged(df.withColumn("__copy", F.row_number().over(w)), table, "repeated_row",
-                   F.col("__copy") > 1).select("table_name", "reason", "row_json")
+    extra = (df.join(repeated, keys, "left_semi").withColumn("__copy", F.row_number().over(w))
+             .where(F.col("__copy") > 1).drop("__copy"))
+    return _tagged(extra, table, "repeated_row", F.lit(True))
 
 
 def _unknown_box(df: DataFrame, table: str, boxes: DataFrame) -> DataFrame:
