@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from perivox.config import RANDOM_VALUE_SEED
 from perivox.functions.labels import argmax_label, count_column, one_hot, posterior_column, unit_hash
 from perivox.operators.ranking import split_row_number
+from perivox.session import materialize
 
 LEVEL_ORDER = {"root": 0, "level6": 1, "level4": 2}
 
@@ -79,6 +80,9 @@ def rollup_hierarchy(chunk_features: DataFrame, hierarchy: DataFrame,
              .withColumn("random", unit_hash(seed, F.col("box_id"), F.col("level"), F.col("node_id")))
              .withColumn("__level_order", F.when(F.col("level") == "root", 0)
                          .when(F.col("level") == "level6", 1).otherwise(2)))
+    # The ranking reads the nodes three times; write them once instead of
+    # recomputing the rollup for each read.
+    nodes = materialize(nodes, "node-rollup")
     nodes = split_row_number(nodes, ["box_id"], ["__level_order"], "size_nm3", True,
                              ["node_id"], "node_rank")
     return nodes.select("box_id", "level", "node_id", "area_nm2", "size_nm3", "n_embedding_pts",

@@ -11,6 +11,7 @@ from perivox.config import PROPERTY_NODE_CAP, REVIEW_SAMPLE_SIZE
 from perivox.operators import hierarchy as H
 from perivox.operators import review as R
 from perivox.plans.extraction import FeatureExtraction
+from perivox.session import materialize
 from perivox.sources.tables import Tables
 
 
@@ -30,12 +31,17 @@ class ReviewTables:
         return H.rollup_hierarchy(self.extraction.chunk_features, self.hierarchy,
                                   self.extraction.classes)
 
+    @cached_property
+    def ranked_nodes(self) -> DataFrame:
+        """The node summary written once, for tables that read it repeatedly."""
+        return materialize(self.node_summary, "node-summary")
+
     @cached_property
     def chunk_ancestors(self) -> DataFrame:
         return H.chunk_ancestors(self.extraction.box_chunks, self.hierarchy)
 
     def capped(self, n: int = PROPERTY_NODE_CAP) -> DataFrame:
-        return R.cap_per_label(self.node_summary, n)
+        return R.cap_per_label(self.ranked_nodes, n)
 
     def property_documents(self, n: int = PROPERTY_NODE_CAP) -> DataFrame:
         return R.segment_properties(self.capped(n), self.extraction.classes)
