@@ -100,3 +100,23 @@ def lineage_consistency(points: DataFrame, mapping: DataFrame) -> DataFrame:
                  .alias("__any"))
             .where(~F.col("__any"))
             .select("point_id", "source_root_id", "root_id", "n_descendants"))
+
+
+def remap_points(points: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Points with ``root_id`` replaced by their current object ids.
+
+    For embeddings indexed by older object ids: merged objects pool their
+    points; a split object's points go to every descendant, so ``root_id``
+    then joins the point key.  Points without a recorded old id keep their
+    ``root_id``.
+    """
+    mapped = F.when(F.col("mapping_hit").isNull(), F.col("source_root_id")).otherwise(
+        F.col("mapped_root_id"))
+    with_old = points.where(F.col("source_root_id").isNotNull())
+    without = points.where(F.col("source_root_id").isNull())
+    remapped = (with_old.join(mapping.withColumn("mapping_hit", F.lit(True)),
+                              "source_root_id", "left")
+                .withColumn("root_id", mapped)
+                .where(F.col("root_id").isNotNull())
+                .select(*points.columns))
+    return remapped.unionByName(without)

@@ -58,9 +58,20 @@ class FeatureExtraction:
         self.cell_edge_nm = float(cell_edge_nm or threshold_nm)
 
     @classmethod
-    def from_tables(cls, tables: Tables, **kwargs) -> "FeatureExtraction":
-        return cls(tables.boxes, tables.targets, tables.points, tables.chunks,
-                   tables.model, **kwargs)
+    def from_tables(cls, tables: Tables, remap_lineage: bool = False,
+                    **kwargs) -> "FeatureExtraction":
+        """Extraction over a folder of tables.
+
+        With ``remap_lineage`` the points' object ids are first mapped from
+        the embeddings' dataset version to the current one via ``lineage``.
+        """
+        points = tables.points
+        if remap_lineage:
+            from perivox.operators.lineage import lineage_map, remap_points, \
+                resolve_lineage_chains
+            mapping = lineage_map(tables.lineage, resolve_lineage_chains(tables.lineage))
+            points = remap_points(points, mapping)
+        return cls(tables.boxes, tables.targets, points, tables.chunks, tables.model, **kwargs)
 
     @cached_property
     def model(self) -> LinearModel:
@@ -214,11 +225,11 @@ def score_points(spark: SparkSession, folder: str) -> DataFrame:
 MODEL_CLASSES = ("axon", "dendrite", "glia", "perivascular", "soma", "thick/myelin")
 
 
-def _q(name: str) -> str:
+def quote_ident(name: str) -> str:
     return '"' + name + '"'
 
 
-def _argmax_sql(cols: Sequence[str], classes: Sequence[str]) -> str:
+def argmax_sql(cols: Sequence[str], classes: Sequence[str]) -> str:
     """CASE expression: class of the largest column, the first one on a tie."""
     whens = []
     for i, ci in enumerate(cols):
@@ -227,7 +238,7 @@ def _argmax_sql(cols: Sequence[str], classes: Sequence[str]) -> str:
     return "CASE " + " ".join(whens) + " END"
 
 
-POSTERIOR_COLUMNS_SQL = ", ".join(_q(f"{c}_posterior") for c in MODEL_CLASSES)
+POSTERIOR_COLUMNS_SQL = ", ".join(quote_ident(f"{c}_posterior") for c in MODEL_CLASSES)
 
 SNAPPED_BOXES_CTE = """
 snapped_boxes AS (
@@ -282,27 +293,27 @@ point_probs AS (
   FROM point_shifted),
 scored_points AS (
   SELECT point_id, """ + ", ".join(
-    f"max(CASE WHEN class = '{c}' THEN p END) AS {_q(c + '_posterior')}" for c in MODEL_CLASSES) + """,
+    f"max(CASE WHEN class = '{c}' THEN p END) AS {quote_ident(c + '_posterior')}" for c in MODEL_CLASSES) + """,
          arg_min(class, struct_pack(neg := -p, idx := class_index)) AS pred_label
   FROM point_probs GROUP BY point_id)"""
 
 POINT_FEATURES_CTE = NEAREST_CTE + "," + SCORED_POINTS_CTE + """,
 point_features AS (
   SELECT bp.box_id, bp.point_id, bp.root_id, bp.x, bp.y, bp.z, n.level2_id, n.distance_to_level2,
-         """ + ", ".join("s." + _q(c + "_posterior") for c in MODEL_CLASSES) + """, s.pred_label
+         """ + ", ".join("s." + quote_ident(c + "_posterior") for c in MODEL_CLASSES) + """, s.pred_label
   FROM box_points bp LEFT JOIN nearest n ON bp.box_id = n.box_id AND bp.point_id = n.point_id
   JOIN scored_points s ON s.point_id = bp.point_id)"""
 
 CHUNK_FEATURES_CTE = POINT_FEATURES_CTE + """,
 pooled AS (
   SELECT box_id, root_id, level2_id, count(*) AS n_embedding_pts, """ + ", ".join(
-    f"avg({_q(c + '_posterior')}) AS {_q(c + '_posterior')}" for c in MODEL_CLASSES) + """
+    f"avg({quote_ident(c + '_posterior')}) AS {quote_ident(c + '_posterior')}" for c in MODEL_CLASSES) + """
   FROM point_features WHERE distance_to_level2 <= 5000
   GROUP BY box_id, root_id, level2_id),
 chunk_features AS (
   SELECT c.box_id, c.root_id, c.level2_id, c.x, c.y, c.z, c.size_nm3, c.area_nm2,
-         p.n_embedding_pts, """ + ", ".join("p." + _q(c + "_posterior") for c in MODEL_CLASSES) + """,
-         """ + _argmax_sql(["p." + _q(c + "_posterior") for c in MODEL_CLASSES], MODEL_CLASSES) + """ AS pred_label
+         p.n_embedding_pts, """ + ", ".join("p." + quote_ident(c + "_posterior") for c in MODEL_CLASSES) + """,
+         """ + argmax_sql(["p." + quote_ident(c + "_posterior") for c in MODEL_CLASSES], MODEL_CLASSES) + """ AS pred_label
   FROM box_chunks c LEFT JOIN pooled p
     ON c.box_id = p.box_id AND c.root_id = p.root_id AND c.level2_id = p.level2_id)"""
 

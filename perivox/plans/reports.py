@@ -9,7 +9,12 @@ from perivox.config import POOLING_THRESHOLD_NM
 from perivox.operators import summaries as S
 from perivox.operators.boxes import targets_for_boxes
 from perivox.operators.nearest import nearest
-from perivox.plans.extraction import FeatureExtraction
+from perivox.plans.extraction import (
+    BOX_POINTS_CTE,
+    CHUNK_FEATURES_CTE,
+    NEAREST_CTE,
+    FeatureExtraction,
+)
 from perivox.sources.tables import Tables
 
 SENSITIVITY_THRESHOLDS_NM = (1000, 2500, 5000, 10000)
@@ -111,3 +116,102 @@ def nearest_chunk_any_object(spark: SparkSession, folder: str,
     return (matched.join(roots, "level2_id", "left")
             .select("point_id", "level2_id", "chunk_root_id", "distance",
                     (F.col("chunk_root_id") == F.col("root_id")).alias("same_object")))
+
+
+# Reference SQL (DuckDB), built on the brute-force extraction SQL.
+
+BOX_RUN_SUMMARY_SQL = "WITH " + CHUNK_FEATURES_CTE + """
+SELECT b.box_id,
+       coalesce((SELECT count(DISTINCT root_id) FROM targets t WHERE t.box_id = b.box_id), 0) AS n_targets,
+       coalesce((SELECT count(DISTINCT root_id) FROM point_features p WHERE p.box_id = b.box_id), 0)
+         AS n_found_roots,
+       coalesce((SELECT count(*) FROM point_features p WHERE p.box_id = b.box_id), 0) AS n_points,
+       coalesce((SELECT count(*) FROM chunk_features c WHERE c.box_id = b.box_id), 0) AS n_chunks,
+       coalesce((SELECT count(pred_label) FROM chunk_features c WHERE c.box_id = b.box_id), 0)
+         AS n_labelled_chunks,
+       coalesce((SELECT count(*) FROM point_features p
+                 WHERE p.box_id = b.box_id AND p.distance_to_level2 <= 5000), 0) AS n_pooled_points
+FROM boxes b"""
+
+POINTS_WITHOUT_CHUNK_SQL = "WITH " + NEAREST_CTE + """
+SELECT bp.box_id, bp.point_id, bp.root_id,
+       bp.root_id IN (SELECT root_id FROM chunks) AS has_chunks_elsewhere
+FROM box_points bp
+WHERE NOT EXISTS (SELECT 1 FROM box_chunks c WHERE c.box_id = bp.box_id AND c.root_id = bp.root_id)"""
+
+DISTANCE_HISTOGRAM_PER_BOX_SQL = "WITH " + NEAREST_CTE + """
+SELECT bp.box_id, floor(n.distance_to_level2 / 1000)::BIGINT AS bin_index, count(*) AS n_points
+FROM box_points bp LEFT JOIN nearest n ON n.box_id = bp.box_id AND n.point_id = bp.point_id
+GROUP BY bp.box_id, floor(n.distance_to_level2 / 1000)::BIGINT"""
+
+THRESHOLD_SENSITIVITY_SQL = "WITH " + NEAREST_CTE + """,
+th AS (SELECT unnest([1000, 2500, 5000, 10000]) AS threshold_nm)
+SELECT b.box_id, th.threshold_nm::INTEGER AS threshold_nm,
+       (SELECT count(*) FROM nearest n WHERE n.box_id = b.box_id
+          AND n.distance_to_level2 <= th.threshold_nm) AS n_pooled_points,
+       (SELECT count(DISTINCT n.level2_id) FROM nearest n WHERE n.box_id = b.box_id
+          AND n.distance_to_level2 <= th.threshold_nm) AS n_labelled_chunks
+FROM boxes b CROSS JOIN th"""
+
+BOX_CLASS_COMPOSITION_SQL = "WITH " + CHUNK_FEATURES_CTE + """,
+cls AS (SELECT class FROM model)
+SELECT b.box_id, cls.class,
+       (SELECT count(*) FROM point_features p WHERE p.box_id = b.box_id AND p.pred_label = cls.class)
+         AS n_points,
+       (SELECT count(*) FROM chunk_features c WHERE c.box_id = b.box_id AND c.pred_label = cls.class)
+         AS n_chunks
+FROM boxes b CROSS JOIN cls"""
+
+LABEL_VOLUME_PER_BOX_SQL = "WITH " + CHUNK_FEATURES_CTE + """
+SELECT box_id, pred_label AS label, count(*) AS n_chunks,
+       coalesce(sum(size_nm3), 0)::BIGINT AS size_nm3, coalesce(sum(area_nm2), 0)::BIGINT AS area_nm2
+FROM chunk_features WHERE pred_label IS NOT NULL GROUP BY box_id, pred_label"""
+
+OBJECT_LABEL_FRACTIONS_SQL = "WITH " + CHUNK_FEATURES_CTE + """,
+s AS (
+  SELECT box_id, root_id, pred_label AS label, coalesce(sum(size_nm3), 0)::BIGINT AS size_nm3
+  FROM chunk_features WHERE pred_label IS NOT NULL GROUP BY box_id, root_id, pred_label)
+SELECT box_id, root_id, label, size_nm3,
+       CASE WHEN sum(size_nm3) OVER (PARTITION BY box_id, root_id) <> 0
+            THEN size_nm3 / sum(size_nm3) OVER (PARTITION BY box_id, root_id) END AS volume_fraction
+FROM s"""
+
+CHUNK_LABEL_CONFLICTS_ACROSS_BOXES_SQL = "WITH " + CHUNK_FEATURES_CTE + """
+SELECT level2_id, count(*) AS n_boxes, list_sort(list_distinct(list(pred_label))) AS labels
+FROM chunk_features WHERE pred_label IS NOT NULL
+GROUP BY level2_id HAVING count(*) >= 2 AND count(DISTINCT pred_label) >= 2"""
+
+MULTI_BOX_OBJECTS_SQL = "WITH " + BOX_POINTS_CTE + """
+SELECT root_id, count(DISTINCT box_id) AS n_boxes, count(*) AS n_point_rows,
+       count(DISTINCT point_id) AS n_points
+FROM box_points GROUP BY root_id HAVING count(DISTINCT box_id) >= 2"""
+
+TARGETS_WITHOUT_POINTS_SQL = "WITH " + BOX_POINTS_CTE + """
+SELECT DISTINCT t.box_id, t.root_id,
+       t.root_id IN (SELECT root_id FROM points WHERE root_id IS NOT NULL) AS has_points_elsewhere
+FROM targets t
+WHERE t.box_id IN (SELECT box_id FROM boxes)
+  AND NOT EXISTS (SELECT 1 FROM found_roots f WHERE f.box_id = t.box_id AND f.root_id = t.root_id)"""
+
+STACKED_POINTS_REPORT_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (point_id) point_id, root_id, x, y, z FROM points
+  WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL)
+SELECT root_id, x, y, z, count(*) AS n_points FROM p GROUP BY root_id, x, y, z HAVING count(*) >= 2"""
+
+NEAREST_CHUNK_ANY_OBJECT_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (point_id) point_id, root_id, x, y, z FROM points
+  WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL),
+c AS (
+  SELECT DISTINCT ON (level2_id) level2_id, root_id, x, y, z FROM chunks
+  WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL),
+pairs AS (
+  SELECT p.point_id, p.root_id, c.level2_id, c.root_id AS chunk_root_id,
+         (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y) + (p.z - c.z) * (p.z - c.z) AS d2,
+         row_number() OVER (PARTITION BY p.point_id ORDER BY
+           (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y) + (p.z - c.z) * (p.z - c.z),
+           c.level2_id) AS rn
+  FROM p CROSS JOIN c)
+SELECT point_id, level2_id, chunk_root_id, sqrt(d2) AS distance, chunk_root_id = root_id AS same_object
+FROM pairs WHERE rn = 1"""

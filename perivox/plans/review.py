@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from perivox.config import PROPERTY_NODE_CAP, REVIEW_SAMPLE_SIZE
 from perivox.operators import hierarchy as H
 from perivox.operators import review as R
-from perivox.plans.extraction import FeatureExtraction
+from perivox.plans.extraction import (
+    BOX_CHUNKS_CTE,
+    CHUNK_FEATURES_CTE,
+    MODEL_CLASSES,
+    FeatureExtraction,
+    argmax_sql,
+    quote_ident,
+)
 from perivox.session import materialize
 from perivox.sources.tables import Tables
 
@@ -114,3 +121,56 @@ def review_level6_samples(spark: SparkSession, folder: str) -> DataFrame:
 def property_document_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Segment-property document per box and label over the capped nodes."""
     return _review(spark, folder).property_documents()
+
+
+# Reference SQL (DuckDB), built on the brute-force extraction SQL.
+NODES_CTE = CHUNK_FEATURES_CTE + """,
+h AS (SELECT DISTINCT ON (level2_id) level2_id, level4_id, level6_id FROM hierarchy),
+cl AS (SELECT c.*, h.level4_id, h.level6_id FROM chunk_features c LEFT JOIN h USING (level2_id)),
+levels AS (
+  SELECT box_id, 'root' AS level, 0 AS level_order, root_id AS node_id, * EXCLUDE (box_id)
+  FROM cl
+  UNION ALL
+  SELECT box_id, 'level6', 1, level6_id, * EXCLUDE (box_id) FROM cl WHERE level6_id IS NOT NULL
+  UNION ALL
+  SELECT box_id, 'level4', 2, level4_id, * EXCLUDE (box_id) FROM cl WHERE level4_id IS NOT NULL),
+nodes AS (
+  SELECT box_id, level, level_order, node_id,
+         coalesce(sum(size_nm3), 0)::DOUBLE AS size_nm3,
+         coalesce(sum(n_embedding_pts), 0)::BIGINT AS n_embedding_pts,
+         count(*) AS n_level2,
+         """ + ", ".join(f"avg({quote_ident(c + '_posterior')}) AS {quote_ident(c + '_posterior')}"
+                         for c in MODEL_CLASSES) + """
+  FROM levels GROUP BY box_id, level, level_order, node_id),
+ranked AS (
+  SELECT *, """ + argmax_sql([quote_ident(c + "_posterior") for c in MODEL_CLASSES], MODEL_CLASSES) + """
+         AS label,
+         row_number() OVER (PARTITION BY box_id ORDER BY level_order, size_nm3 DESC, node_id)
+           AS node_rank
+  FROM nodes)"""
+
+CHUNK_ANCESTORS_SQL = "WITH " + BOX_CHUNKS_CTE + """,
+h AS (SELECT DISTINCT ON (level2_id) level2_id, level4_id, level6_id FROM hierarchy)
+SELECT c.box_id, c.root_id, h.level6_id, h.level4_id, c.level2_id
+FROM box_chunks c LEFT JOIN h ON h.level2_id = c.level2_id"""
+
+CHUNKS_MISSING_ANCESTRY_SQL = """
+SELECT DISTINCT ON (level2_id) level2_id, root_id FROM chunks
+WHERE level2_id NOT IN (SELECT level2_id FROM hierarchy)"""
+
+SELECT_NODES_SQL = "WITH " + NODES_CTE + """
+SELECT box_id, node_id, size_nm3, node_rank::INTEGER AS node_rank FROM ranked
+WHERE level = 'level6' AND label = 'glia'"""
+
+LEVEL_TOTALS_PER_BOX_SQL = "WITH " + NODES_CTE + """
+SELECT box_id, level, sum(size_nm3) AS total_size_nm3,
+       sum(n_embedding_pts)::BIGINT AS total_n_embedding_pts, sum(n_level2)::BIGINT AS total_n_level2
+FROM nodes GROUP BY box_id, level"""
+
+LEVEL6_LABEL_CONSISTENCY_SQL = "WITH " + NODES_CTE + """
+SELECT r.box_id, r.node_id AS level6_id, r.label, count(cl.pred_label) AS n_labelled,
+       count(*) FILTER (WHERE cl.pred_label = r.label) AS n_agree,
+       count(*) FILTER (WHERE cl.pred_label = r.label) / count(cl.pred_label) AS agreement
+FROM ranked r JOIN cl ON cl.box_id = r.box_id AND cl.level6_id = r.node_id
+WHERE r.level = 'level6' AND r.label IS NOT NULL
+GROUP BY r.box_id, r.node_id, r.label"""

@@ -107,8 +107,13 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` conformed to the table's schema."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), name)
+    """Read ``{folder}/{name}.parquet`` with the table's fixed schema.
+
+    Giving the schema skips reading file footers to infer one, and makes a
+    file that does not match fail instead of changing column types.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return conform(spark.read.schema(SCHEMAS[name]).parquet(path), name)
 
 
 class Tables:

@@ -65,3 +65,17 @@ def test_lineage_merges_splits_and_two_hops(spark):
     assert remap == [(1, 1, 100, True), (2, 4, 400, False), (2, 4, 401, True), (4, 9, 9, True)]
     bad = [tuple(r) for r in lineage_consistency(points, mapping).collect()]
     assert bad == [(3, 5, 50, 0)]
+
+
+def test_remap_points_pools_merges_and_splits(spark):
+    from perivox.operators.lineage import remap_points
+
+    lineage = spark.createDataFrame([(2, 943, 200, 1078), (3, 943, 200, 1078),
+                                     (4, 943, 400, 1078), (4, 943, 401, 1078)],
+                                    "source_root_id long, source_version int, root_id long, "
+                                    "version int")
+    points = spark.createDataFrame([(1, 2, 2), (2, 3, 3), (3, 4, 4), (4, 9, None), (5, 7, 7)],
+                                   "point_id long, root_id long, source_root_id long")
+    mapping = lineage_map(lineage, resolve_lineage_chains(lineage))
+    got = sorted((r.point_id, r.root_id) for r in remap_points(points, mapping).collect())
+    assert got == [(1, 200), (2, 200), (3, 400), (3, 401), (4, 9), (5, 7)]
