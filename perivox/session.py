@@ -19,6 +19,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Python call sites are captured for error messages on every DataFrame
+    # call; plans with hundreds of calls pay seconds of driver time for it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
