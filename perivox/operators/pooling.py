@@ -57,3 +57,16 @@ def root_summary(box_chunks: DataFrame, box_points: DataFrame) -> DataFrame:
     return (sizes.join(counts, ["box_id", "root_id"], "left")
             .select("box_id", "root_id", "approx_size_in_box", "n_level2_ids",
                     F.coalesce("n_embedding_pts", F.lit(0)).cast("long").alias("n_embedding_pts")))
+
+
+def root_summary_from_counts(box_chunks: DataFrame, counts: DataFrame) -> DataFrame:
+    """As :func:`root_summary`, from point counts per (box_id, root_id).
+
+    Chunks of objects without a count row (no box points) drop out in the
+    join, so ``box_chunks`` may also hold such objects' chunks.
+    """
+    return (box_chunks.join(counts, ["box_id", "root_id"])
+            .groupBy("box_id", "root_id")
+            .agg(F.coalesce(F.sum("size_nm3"), F.lit(0)).cast("long").alias("approx_size_in_box"),
+                 F.count(F.lit(1)).alias("n_level2_ids"),
+                 F.first("n_embedding_pts").cast("long").alias("n_embedding_pts")))

@@ -19,7 +19,7 @@ from perivox.functions.labels import posterior_column
 from perivox.functions.scoring import LinearModel
 from perivox.operators.boxes import box_grid, snap_boxes
 from perivox.operators.nearest import nearest
-from perivox.operators.pooling import attach_chunk_predictions, pool_posteriors, root_summary
+from perivox.operators.pooling import attach_chunk_predictions, pool_posteriors, root_summary_from_counts
 from perivox.operators.selection import box_chunks, box_points, chunks_in_boxes_of, found_roots
 from perivox.sources.tables import Tables
 
@@ -161,7 +161,11 @@ class FeatureExtraction:
 
     @cached_property
     def root_summary(self) -> DataFrame:
-        return root_summary(self.box_chunks, self.box_points(scored=False).drop("embedding"))
+        # Objects with box points and their point counts come from one
+        # aggregation, so the points are scanned once for both.
+        counts = (self.box_points(scored=False).drop("embedding")
+                  .groupBy("box_id", "root_id").agg(F.count(F.lit(1)).alias("n_embedding_pts")))
+        return root_summary_from_counts(self.target_chunks, counts)
 
 
 def _extraction(spark: SparkSession, folder: str, **kwargs) -> FeatureExtraction:
