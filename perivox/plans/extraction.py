@@ -220,7 +220,7 @@ def score_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the input tables).  Brute
+# SQL statements of the results (DuckDB, over views named after the input tables).  Brute
 # force on purpose: a nearest chunk is picked from every chunk of the object
 # in the box, which states the result without the grid search.
 # ---------------------------------------------------------------------------

@@ -118,7 +118,7 @@ def nearest_chunk_any_object(spark: SparkSession, folder: str,
                     (F.col("chunk_root_id") == F.col("root_id")).alias("same_object")))
 
 
-# Reference SQL (DuckDB), built on the brute-force extraction SQL.
+# SQL statements of the results (DuckDB), built on the brute-force extraction SQL.
 
 BOX_RUN_SUMMARY_SQL = "WITH " + CHUNK_FEATURES_CTE + """
 SELECT b.box_id,

@@ -123,7 +123,7 @@ def property_document_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return _review(spark, folder).property_documents()
 
 
-# Reference SQL (DuckDB), built on the brute-force extraction SQL.
+# SQL statements of the results (DuckDB), built on the brute-force extraction SQL.
 NODES_CTE = CHUNK_FEATURES_CTE + """,
 h AS (SELECT DISTINCT ON (level2_id) level2_id, level4_id, level6_id FROM hierarchy),
 cl AS (SELECT c.*, h.level4_id, h.level6_id FROM chunk_features c LEFT JOIN h USING (level2_id)),

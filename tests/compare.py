@@ -1,4 +1,4 @@
-"""Row-by-row comparison of a Spark result with a reference result."""
+"""Row-by-row comparison of a Spark result with an expected result."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key: Sequence
     a = {tuple(r[: len(key)]): r for r in rows(actual, list(key) + [c for c in columns if c not in key])}
     e = {tuple(r[: len(key)]): r for r in rows(expected, list(key) + [c for c in columns if c not in key])}
     assert len(a) == len(actual), "duplicate keys in the result"
-    assert len(e) == len(expected), "duplicate keys in the reference"
+    assert len(e) == len(expected), "duplicate keys in the expected rows"
     missing = set(e) - set(a)
     extra = set(a) - set(e)
     assert not missing and not extra, f"missing {list(missing)[:5]} extra {list(extra)[:5]}"
