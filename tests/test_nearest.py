@@ -87,3 +87,16 @@ def test_search_bound_hints_give_the_same_result(spark):
     assert set(got[0].asDict()) == {"point_id", "g", "x", "y", "z", "level2_id", "distance"}
     want = _brute(points, chunks, True)
     assert {r.point_id: r.level2_id for r in got} == {k: v[0] for k, v in want.items()}
+
+
+def test_empty_inputs(spark):
+    schema_p = "point_id long, g long, x double, y double, z double"
+    schema_c = "level2_id long, g long, x double, y double, z double"
+    one_p = spark.createDataFrame([(1, 1, 0.0, 0.0, 0.0)], schema_p)
+    one_c = spark.createDataFrame([(1, 1, 0.0, 0.0, 0.0)], schema_c)
+    none_p = spark.createDataFrame([], schema_p)
+    none_c = spark.createDataFrame([], schema_c)
+    assert nearest(none_p, one_c, "point_id", "level2_id", keys=("g",)).count() == 0
+    for keys in [("g",), ()]:
+        rows = nearest(one_p, none_c, "point_id", "level2_id", keys=keys).collect()
+        assert [(r.point_id, r.level2_id, r.distance) for r in rows] == [(1, None, None)]
