@@ -127,12 +127,19 @@ class FeatureExtraction:
 
     @cached_property
     def found_roots(self) -> DataFrame:
+        """Objects with box points.
+
+        Once ``point_features`` exists (it is written to the checkpoint
+        folder), the objects are read from it instead of scanning the points
+        again.
+        """
         if "point_features" in self.__dict__:
             return found_roots(self.point_features)
         return found_roots(self.box_points(scored=False).drop("embedding"))
 
     @cached_property
     def box_chunks(self) -> DataFrame:
+        """Chunks in each box of the objects with box points there."""
         if "point_features" in self.__dict__:
             return self.target_chunks.join(self.found_roots, ["box_id", "root_id"], "left_semi")
         return box_chunks(self.chunks, self.found_roots, self.grid, self.closed)
