@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Scratch folders that this process made and has not deleted, with the Hadoop
+# objects that delete them (they outlive a stopped session).
+_scratch: dict[str, tuple[object, object]] = {}
+
 # Session settings the jobs are tuned for.  Adaptive execution re-plans joins
 # from runtime sizes (broadcasting a side only once it is measured small) and
 # splits skewed join partitions; the window-limit threshold lets Spark push the
@@ -64,17 +70,46 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run's tables."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    """A new, unique folder under the checkpoint root for one run's tables.
+
+    It is deleted when the process ends, or earlier with ``discard``.
+    """
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    _scratch[path] = (spark._jvm.org.apache.hadoop.fs.Path(path),
+                      spark.sparkContext._jsc.hadoopConfiguration())
+    return path
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def discard(*paths: str) -> None:
+    """Delete scratch folders once no result reads them any more.
+
+    Only folders made by ``scratch_path`` in this process are touched.
+    """
+    for path in paths:
+        if path in _scratch:
+            folder, configuration = _scratch.pop(path)
+            folder.getFileSystem(configuration).delete(folder, True)
+
+
+@atexit.register
+def _discard_all() -> None:
+    with contextlib.suppress(Exception):  # the JVM may have ended first
+        discard(*_scratch)
+
+
+def write_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
     Cuts the lineage like ``checkpoint()``, but computes the plan a single
     time and stores it columnar; the folder is on the shared checkpoint
-    storage, so losing an executor loses nothing.
+    storage, so losing an executor loses nothing.  Returns the frame and its
+    folder, for ``discard``.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``write_scratch`` for a table that is needed until the process ends."""
+    return write_scratch(df, name)[0]
