@@ -229,7 +229,9 @@ def train(spark: SparkSession, examples: int = 3000, rounds: int = 12, depth: in
     for kind in KINDS:
         order = np.argsort(-scores[kinds == kind], kind="stable")
         ranked, right = scores[kinds == kind][order], truth[kinds == kind][order]
-        good = np.flatnonzero(np.cumsum(right) >= precision * np.arange(1, len(right) + 1))
+        last_of_ties = np.append(ranked[1:] < ranked[:-1], True)
+        good = np.flatnonzero(last_of_ties & (
+            np.cumsum(right) >= precision * np.arange(1, len(right) + 1)))
         fitted.thresholds[kind] = float(ranked[good[-1]]) if len(good) else 2.0
     return fitted
 
