@@ -1,7 +1,7 @@
 """De-duplication of lines that are equal or nearly so, over all documents.
 
-Every line's eight-character shingles are hashed, and minima of the hashes
-under different masks form its MinHash signature.  Lines that agree in a band
+Every line's character shingles are hashed, and minima of the hashes under
+different masks form its MinHash signature.  Lines that agree in a band
 of the signature are compared shingle by shingle; those with a Jaccard
 similarity of 0.8 or more are linked, and of each component of links only the
 first line in the corpus stays.  Everything is a built-in Spark function.
@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perivox.llm.components import connected_components
-from perivox.session import materialize
+from perivox.session import discard, materialize, write_scratch
 
 SHINGLE = 8
 SIMILARITY = 0.8
 # Bands of the signature and hashes in each: lines at the similarity above
 # agree in at least one with a probability of 1 - (1 - 0.8 ** 4) ** 8 = 0.99.
 BANDS, ROWS = 8, 4
-# Lines are cut into chunks that overlap by a shingle less one character, so
-# that taking a shingle out never scans a long line from its start.
-CHUNK = 64
+# Characters of a shingle in signatures, where the line has so many left; longer
+# ones than those compared keep chance agreement rare.
+LONG_SHINGLE = 12
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
@@ -39,16 +39,15 @@ def occurrences(documents: DataFrame, id_column: str, text_column: str) -> DataF
 def signatures(lines: DataFrame) -> DataFrame:
     """``key`` and the columns ``m0``, ``m1``... of every line of eight characters or more.
 
-    Equal lines have equal shingles, so their minima merge before the shuffle
-    and each task sends a popular line once.
+    Only shingles that no letter from A to Z precedes are hashed: those at
+    word starts, and all in scripts without spaces.  Equal lines have equal
+    shingles, so their minima merge before the shuffle and each task sends a
+    popular line once.
     """
     masks = [random.Random(k).getrandbits(31) for k in range(BANDS * ROWS)]
-    chunk = F.regexp_extract_all(
-        "line", F.lit(rf"(?s)(?=(.{{1,{CHUNK + SHINGLE - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
-    chunks = lines.select("key", F.explode(chunk).alias("chunk")).where(F.length("chunk") >= SHINGLE)
-    shingles = chunks.select("key", "chunk", F.explode(
-        F.sequence(F.lit(1), F.length("chunk") - (SHINGLE - 1))).alias("at"))
-    hashed = shingles.select("key", F.hash(F.substring("chunk", F.col("at"), F.lit(SHINGLE))).alias("h"))
+    shingles = lines.select("key", F.explode(F.regexp_extract_all(
+        "line", F.lit(rf"(?s)(?<![A-Za-z])(?=(.{{{SHINGLE},{LONG_SHINGLE}}}))"), F.lit(1))).alias("shingle"))
+    hashed = shingles.select("key", F.hash("shingle").alias("h"))
     return hashed.groupBy("key").agg(*[
         F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks)])
 
@@ -59,12 +58,12 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     Members of a band are paired with its smallest and its largest one, which
     connects them all without the square of their number in pairs.
     """
-    bands = signed.select("key", F.posexplode(F.array(*[
-        F.xxhash64(*[f"m{band * ROWS + row}" for row in range(ROWS)]) for band in range(BANDS)
-    ])).alias("band", "value"))
-    ends = (bands.groupBy("band", "value").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    bands = signed.select("key", F.explode(F.array(*[
+        F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
+        for band in range(BANDS)])).alias("band"))
+    ends = (bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
             .where("low < high"))
-    return (bands.join(ends, ["band", "value"])
+    return (bands.join(ends, "band")
             .select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
             .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
             .distinct())
@@ -76,14 +75,18 @@ def _shingles(line: str) -> Column:
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` between lines whose exact Jaccard similarity is high enough."""
-    pairs = materialize(candidate_pairs(signatures(lines)), "line-pairs")
+    pairs, pairs_folder = write_scratch(candidate_pairs(signatures(lines)), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = materialize(lines.select("key", "line").join(wanted, "key").dropDuplicates(["key"])
-                        .select("key", _shingles("line").alias("shingles")), "line-shingles")
-    both = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-            .withColumn("shared", F.size(F.array_intersect("left", "right"))))
-    union = F.size("left") + F.size("right") - F.col("shared")
-    return both.where(F.col("shared") >= similarity * union).select("a", "b")
+    texts, texts_folder = write_scratch(
+        lines.select("key", "line").join(wanted, "key").dropDuplicates(["key"]), "line-texts")
+    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select(
+        "a", "b", _shingles("left").alias("left"), _shingles("right").alias("right"))
+    compared = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"),
+                           (F.size("left") + F.size("right")).alias("total"))
+    alike = F.col("shared") / (F.col("total") - F.col("shared")) >= similarity
+    links = materialize(compared.where(alike).select("a", "b"), "line-links")
+    discard(pairs_folder, texts_folder)
+    return links
 
 
 def deduplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -97,7 +100,7 @@ def deduplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
     this function, so ids should be unique; a null id comes first.
     """
     lines = occurrences(documents, id_column, text_column).where(F.col("line").rlike(NOT_BLANK))
-    linked = connected_components(materialize(similar_lines(lines, similarity), "line-links"))
+    linked = connected_components(similar_lines(lines, similarity))
     placed = (lines.select("id", "place", "key")
               .join(linked.withColumnRenamed("node", "key"), "key", "left")
               .select("id", "place", F.coalesce("component", "key").alias("group")))
