@@ -25,6 +25,7 @@ BANDS, ROWS = 8, 4
 # Characters of a shingle in signatures, where the line has so many left; longer
 # ones than those compared keep chance agreement rare.
 LONG_SHINGLE = 12
+CHUNK = 64
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
@@ -70,7 +71,16 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
 
 
 def _shingles(line: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
+    """The set of a line's eight-character shingles, as 64-bit hashes.
+
+    They are taken from chunks that overlap by a shingle less one character,
+    so that none is looked for from the start of a long line.
+    """
+    chunks = F.regexp_extract_all(
+        line, F.lit(rf"(?s)(?=(.{{{SHINGLE},{CHUNK + SHINGLE - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
+    return F.array_distinct(F.flatten(F.transform(chunks, lambda chunk: F.transform(
+        F.sequence(F.lit(1), F.length(chunk) - (SHINGLE - 1)),
+        lambda at: F.xxhash64(F.substring(chunk, at, F.lit(SHINGLE)))))))
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

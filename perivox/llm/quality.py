@@ -9,12 +9,14 @@ without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perivox.llm.columns import let
+
 # White space that separates words, as characters and as a pattern.
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -53,11 +55,6 @@ RULES = (
 MIN_WORDS = 10
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is evaluated once however often it is used."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside five-word windows that occur at least twice in the text.
 
@@ -76,14 +73,14 @@ def _repeated_words(words: Column) -> Column:
 
     def repeats(found: Column) -> Column:
         ordered = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return _let(ordered, lambda s: _let(
+        return let(ordered, lambda s: let(
             F.sort_array(F.transform(
                 F.filter(s, lambda w, j: F.coalesce(w["h"] == F.get(s, j - 1)["h"], F.lit(False))
                          | F.coalesce(w["h"] == F.get(s, j + 1)["h"], F.lit(False))),
                 lambda w: w["i"])),
             covered))
 
-    return F.when(F.size(words) > WINDOW, _let(hashes, lambda h: F.when(
+    return F.when(F.size(words) > WINDOW, let(hashes, lambda h: F.when(
         F.size(F.array_distinct(h)) < F.size(h), repeats(h)).otherwise(0))).otherwise(0)
 
 
@@ -103,7 +100,7 @@ def counts(text: Column) -> Column:
         "n_lines": F.size(line),
         "n_dup_lines": F.size(line) - F.size(F.array_distinct(line)),
     }
-    return _let(words, lambda w: _let(lines, lambda line: F.struct(*[
+    return let(words, lambda w: let(lines, lambda line: F.struct(*[
         value.cast("long").alias(name) for name, value in fields(w, line).items()])))
 
 
@@ -138,4 +135,4 @@ def judge(documents: DataFrame, rules: Sequence[Rule] = RULES, id_column: str =
 def keep_good(documents: DataFrame, rules: Sequence[Rule] = RULES,
               text_column: str = "text") -> DataFrame:
     """The rows of ``documents`` whose text passes."""
-    return documents.where(_let(counts(F.col(text_column)), lambda found: passes(found, rules)))
+    return documents.where(let(counts(F.col(text_column)), lambda found: passes(found, rules)))

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.llm.columns import let
+
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BREAK = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -25,14 +27,16 @@ def payload_digest(payload: Column) -> Column:
 
     Five hexadecimal digits are 20 bits, or four characters of base32.
     """
-    digits = F.sha1(payload)
-    characters = []
-    for group in range(8):
-        bits = F.conv(F.substring(digits, 5 * group + 1, 5), 16, 10).cast("int")
-        for shift in (15, 10, 5, 0):
-            at = F.shiftright(bits, shift).bitwiseAND(F.lit(31)) + 1
-            characters.append(F.substring(F.lit(BASE32), at, F.lit(1)))
-    return F.concat(*characters)
+    def base32(digits: Column) -> Column:
+        characters = []
+        for group in range(8):
+            bits = F.conv(F.substring(digits, 5 * group + 1, 5), 16, 10).cast("int")
+            for shift in (15, 10, 5, 0):
+                at = F.shiftright(bits, shift).bitwiseAND(F.lit(31)) + 1
+                characters.append(F.substring(F.lit(BASE32), at, F.lit(1)))
+        return F.concat(*characters)
+
+    return let(F.sha1(payload), base32)
 
 
 def resolve_revisits(headers: DataFrame) -> DataFrame:
