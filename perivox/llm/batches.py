@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes that an operator works on at a time; a longer text goes alone.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 4_000_000
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: int = 1,

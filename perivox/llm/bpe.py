@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import duckdb
@@ -28,11 +29,12 @@ from pyspark.sql import functions as F
 from perivox.llm.batches import binary_column, bounded, gather, texts
 
 # Contractions, words, numbers and other signs with the space before them,
-# and white space: how the byte-level vocabularies split a text.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# and white space: how the byte-level vocabularies split a text.  Possessive
+# repeats give the same words as plain ones, faster.
+PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 # Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 
 # One step per level of recursion: rows of words with a pair left are joined
 # with the merge table.  ``place`` counts from the last row that starts no
@@ -117,7 +119,7 @@ class Vocabulary:
         split = [self.split(text) for text in batch]
         if new := sorted(set().union(*split) - self.known.keys()):
             self.learn(new)
-        words = np.fromiter((self.known[w] for text in split for w in text), np.int64)
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
         lengths = self.lengths[words]
         ids = gather(self.flat, (np.cumsum(self.lengths) - self.lengths)[words], lengths)
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([len(text) for text in split])]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perivox.llm.batches import binary_column, bounded, gather
-from perivox.llm.tokens import encode_with_end, read_vocabulary
+from perivox.llm.tokens import encode_with_end, encoder, read_vocabulary
 
 SHARD_TOKENS = 1 << 20
 # A pair becomes a rule if it makes up at least this share of a shard, and at
@@ -72,8 +72,12 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[Grammar, np.ndarray]:
         order = np.full(len(sequence) + 1, len(pairs))
         order[at + 1] = rank
         after = np.append(order[2:], len(pairs))
-        taken = (rank < order[at]) & (rank <= after[at])
-        at, rank = at[taken], rank[taken]
+        best = (rank <= order[at]) & (rank <= after[at])
+        at, rank = at[best], rank[best]
+        # What still overlaps are runs of one pair, of which every other goes.
+        starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        place = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
+        at, rank = at[place % 2 == 0], rank[place % 2 == 0]
         new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         sequence[at] = len(lengths) + rank
         closed[at] = closed[at + 1]
@@ -121,6 +125,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str,
     content = read_vocabulary(vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = encoder(content)
         part, before, size = TaskContext.get().partitionId(), 0, 0
         ids, keys, ends = [], [], []
 
@@ -140,7 +145,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str,
                 ("first_rule", pa.int32()), ("sequence", pa.binary()), ("rules", pa.binary()),
                 ("rule_lengths", pa.binary())])
             for key, text in zip(*[column.to_pylist() for column in batch.columns]):
-                ids.append(encode_with_end(content, text, end))
+                ids.append(encode_with_end(encoding, text, end))
                 keys.append(key)
                 size += len(ids[-1])
                 ends.append(size)

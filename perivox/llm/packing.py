@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perivox.llm.batches import bounded
-from perivox.llm.tokens import encode_with_end, read_vocabulary
+from perivox.llm.tokens import encode_with_end, encoder, read_vocabulary
 
 WINDOW = 2048
 # Partly filled windows that a task holds before it joins them.
@@ -137,6 +137,7 @@ def pack(documents: DataFrame, vocabulary: str, id_column: str = "doc_id",
     content = read_vocabulary(vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = encoder(content)
         packer, sequence = SumOfSquares(window), TaskContext.get().partitionId() << 40
 
         def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
@@ -159,7 +160,7 @@ def pack(documents: DataFrame, vocabulary: str, id_column: str = "doc_id",
                 ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
             full = []
             for document, text in zip(*[column.to_pylist() for column in batch.columns]):
-                ids = encode_with_end(content, text, end)
+                ids = encode_with_end(encoding, text, end)
                 full += packer.place(Piece(document, 0, ids, len(ids)))
             yield rows(full)
         if schema:

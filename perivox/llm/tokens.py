@@ -42,6 +42,6 @@ def read_vocabulary(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def encode_with_end(vocabulary: str, text: str | None, end: int) -> np.ndarray:
+def encode_with_end(encoding: tiktoken.Encoding, text: str | None, end: int) -> np.ndarray:
     """Ids of one text followed by the id ``end``; null counts as an empty text."""
-    return np.append(encoder(vocabulary).encode_to_numpy(text or ""), np.uint32(end)).astype(np.uint32)
+    return np.append(encoding.encode_to_numpy(text or ""), np.uint32(end))
