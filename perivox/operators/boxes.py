@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from perivox.config import DEFAULT_RESOLUTION
 from perivox.functions.geometry import AXES, snap
-from perivox.operators.common import broadcast_if_bounded
 
 BOUND_COLUMNS = [f"{a}_{s}" for s in ("min", "max") for a in AXES]
 
@@ -38,7 +37,7 @@ def box_corners(boxes: DataFrame) -> DataFrame:
 def targets_for_boxes(targets: DataFrame, boxes: DataFrame) -> DataFrame:
     """Distinct (box_id, root_id) target pairs of boxes that exist."""
     return (targets.where(F.col("box_id").isNotNull() & F.col("root_id").isNotNull())
-            .join(broadcast_if_bounded(boxes.select("box_id")), "box_id", "left_semi")
+            .join(boxes.select("box_id"), "box_id", "left_semi")
             .select("box_id", "root_id").distinct())
 
 
@@ -105,7 +104,7 @@ def box_grid(snapped: DataFrame, max_cells_per_axis: int = 16) -> BoxGrid:
         lo = F.floor(F.col(f"{a}_min") / e)
         hi = F.floor(F.col(f"{a}_max") / e)
         cells = cells.withColumn(f"g{a}", F.explode(F.sequence(lo, hi)))
-    return BoxGrid(edge, broadcast_if_bounded(cells), envelope)
+    return BoxGrid(edge, cells, envelope)
 
 
 def grid_cell_columns(grid: BoxGrid, prefix: str = "") -> dict[str, "F.Column"]:

@@ -55,7 +55,7 @@ def box_points(points: DataFrame, targets: DataFrame, grid: BoxGrid,
     collapses them itself.
     """
     cols = ["point_id", "root_id", "x", "y", "z", "embedding"]
-    pts = (points.select(*cols)
+    pts = (points.select(*cols).withColumn("embedding", F.slice("embedding", 1, components))
            .where(valid_embedding("embedding", components)))
     tagged = _tag_boxes(pts, grid, closed, keep_bounds)
     wanted = targets.select("box_id", "root_id")
@@ -84,21 +84,6 @@ def box_points(points: DataFrame, targets: DataFrame, grid: BoxGrid,
     return tagged
 
 
-def select_components(points: DataFrame, n: int, embedding: str = "embedding") -> DataFrame:
-    """Keep the first ``n`` components of every embedding."""
-    return points.withColumn(embedding, F.slice(F.col(embedding), 1, n))
-
-
-def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str = "root_id") -> DataFrame:
-    """Rows whose ``key`` is listed in ``ids`` (a semi-join; rows never multiply)."""
-    return df.join(ids.select(key), key, "left_semi")
-
-
-def join_in_box(rows: DataFrame, grid: BoxGrid, closed: bool = False) -> DataFrame:
-    """Rows tagged with every box that contains their position (``box_id``)."""
-    return _tag_boxes(rows, grid, closed)
-
-
 def found_roots(box_pts: DataFrame) -> DataFrame:
     """Distinct (box_id, root_id) objects that returned at least one box point."""
     return box_pts.select("box_id", "root_id").distinct()

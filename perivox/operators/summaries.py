@@ -33,14 +33,14 @@ def box_run_summary(boxes: DataFrame, targets: DataFrame, point_features: DataFr
                                        "n_labelled_chunks", "n_pooled_points"])
 
 
-def points_without_chunk(point_features: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Box points whose object has no chunk in that box.
+def points_without_chunk(box_points: DataFrame, box_chunks: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Box points whose object has none of the ``box_chunks`` of that box.
 
     ``has_chunks_elsewhere`` tells whether the object has any chunk row.
     """
     anywhere = chunks.select("root_id").distinct().withColumn("has_chunks_elsewhere", F.lit(True))
-    return (point_features.where(F.col("level2_id").isNull())
-            .select("box_id", "point_id", "root_id")
+    return (box_points.select("box_id", "point_id", "root_id")
+            .join(box_chunks.select("box_id", "root_id"), ["box_id", "root_id"], "left_anti")
             .join(anywhere, "root_id", "left")
             .select("box_id", "point_id", "root_id",
                     F.coalesce("has_chunks_elsewhere", F.lit(False)).alias("has_chunks_elsewhere")))

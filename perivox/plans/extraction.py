@@ -155,6 +155,13 @@ class FeatureExtraction:
         return matched.select(*cols, "level2_id", "distance_to_level2",
                               *self.posterior_columns, "pred_label")
 
+    @property
+    def point_distances(self) -> DataFrame:
+        """Each box point with its nearest chunk and the distance to it, without scores."""
+        pts = self.box_points(keep_bounds=True, deduplicate=False).drop("embedding")
+        return self.match_chunks(pts).select(
+            "box_id", "point_id", "root_id", "level2_id", "distance_to_level2")
+
     @cached_property
     def pooled(self) -> DataFrame:
         return pool_posteriors(self.point_features, self.classes, self.threshold_nm)
@@ -206,9 +213,7 @@ def found_roots_per_box(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_chunk_per_point(spark: SparkSession, folder: str) -> DataFrame:
     """Each box point's nearest chunk of its own object in the same box."""
-    ex = _extraction(spark, folder)
-    pts = ex.box_points(scored=False, keep_bounds=True, deduplicate=False).drop("embedding")
-    return ex.match_chunks(pts).select("box_id", "point_id", "root_id", "level2_id", "distance_to_level2")
+    return _extraction(spark, folder).point_distances
 
 
 def root_summary_job(spark: SparkSession, folder: str) -> DataFrame:

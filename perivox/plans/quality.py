@@ -11,8 +11,9 @@ from perivox.sources.tables import Tables
 
 def write_quarantine(tables: Tables, path: str) -> DataFrame:
     """Write the set-aside rows, partitioned by table and reason; read them back."""
-    quarantine_rows(tables).write.mode("overwrite").partitionBy("table_name", "reason").parquet(path)
-    return tables.spark.read.parquet(path)
+    rows = quarantine_rows(tables)
+    rows.write.mode("overwrite").partitionBy("table_name", "reason").parquet(path)
+    return tables.spark.read.schema(rows.schema).parquet(path)
 
 
 def validate_input_tables(spark: SparkSession, folder: str) -> DataFrame:

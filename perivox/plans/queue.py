@@ -42,24 +42,29 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/state"
 
 
+def _requests_path(folder: str) -> str:
+    """The requests table as a stream source, be it one file or a folder of part files."""
+    return f"{folder}/requests.parquet*"
+
+
 def request_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct request of the queue once, flagged for known boxes."""
     t = Tables(spark, folder)
     out, state = _stream_paths(spark, "request-dedup")
-    return RS.run_request_dedup(spark, folder, t.boxes, out, state, "requests.parquet")
+    return RS.run_request_dedup(spark, _requests_path(folder), t.boxes, out, state)
 
 
 def request_queue_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-box request counts and times from the queue stream."""
     out, state = _stream_paths(spark, "queue-state")
-    return RS.run_queue_state(spark, folder, out, state, "requests.parquet").select(
+    return RS.run_queue_state(spark, _requests_path(folder), out, state).select(
         "box_id", "n_requests", "first_requested_at", "last_requested_at", "max_attempt")
 
 
 def daily_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct requests per box and UTC request day from the queue stream."""
     out, state = _stream_paths(spark, "daily-requests")
-    return RS.run_daily_requests(spark, folder, out, state, "requests.parquet").select(
+    return RS.run_daily_requests(spark, _requests_path(folder), out, state).select(
         "box_id", "day", "n_requests")
 
 
@@ -85,10 +90,11 @@ SELECT box_id, box_name FROM boxes"""
 
 def extract_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Chunk features of every requested box, produced from the request stream."""
+    from perivox.functions.scoring import LinearModel
     from perivox.sources.results import CHUNK_FEATURES, read_results
     from perivox.streaming.incremental import run_incremental
 
     t = Tables(spark, folder)
     base = scratch_path(spark, "incremental")
-    run_incremental(spark, t, folder, f"{base}/out", f"{base}/state", "requests.parquet")
-    return read_results(spark, f"{base}/out", CHUNK_FEATURES)
+    run_incremental(spark, t, _requests_path(folder), f"{base}/out", f"{base}/state")
+    return read_results(spark, f"{base}/out", CHUNK_FEATURES, classes=LinearModel.from_table(t.model).classes)

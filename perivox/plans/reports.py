@@ -38,18 +38,18 @@ def box_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 def points_without_chunk(spark: SparkSession, folder: str) -> DataFrame:
     """Box points whose object has no chunk in that box."""
     ex = _ex(spark, folder)
-    return S.points_without_chunk(ex.point_features, ex.chunks)
+    return S.points_without_chunk(ex.box_points(), ex.target_chunks, ex.chunks)
 
 
 def distance_histogram_per_box(spark: SparkSession, folder: str) -> DataFrame:
     """Box points per 1,000 nm bin of nearest-chunk distance."""
-    return S.distance_histogram(_ex(spark, folder).point_features, 1000.0)
+    return S.distance_histogram(_ex(spark, folder).point_distances, 1000.0)
 
 
 def threshold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled points and labelled chunks per box at several thresholds."""
     ex = _ex(spark, folder)
-    return S.threshold_sensitivity(ex.boxes, ex.point_features, SENSITIVITY_THRESHOLDS_NM)
+    return S.threshold_sensitivity(ex.boxes, ex.point_distances, SENSITIVITY_THRESHOLDS_NM)
 
 
 def box_class_composition(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def chunk_label_conflicts_across_boxes(spark: SparkSession, folder: str) -> Data
 
 def approx_distance_quantiles_per_box(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distance percentiles (50, 90, 99) per box."""
-    return S.distance_quantiles(_ex(spark, folder).point_features)
+    return S.distance_quantiles(_ex(spark, folder).point_distances)
 
 
 def approx_distinct_objects_per_box(spark: SparkSession, folder: str) -> DataFrame:

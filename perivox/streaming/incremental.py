@@ -25,8 +25,8 @@ def extract_requested_boxes(tables: Tables, requests: DataFrame, output_path: st
     wanted = requests.where(F.col("box_id").isNotNull()).select("box_id").distinct()
     boxes = tables.boxes.join(wanted, "box_id", "left_semi")
     ex = FeatureExtraction(boxes, tables.targets, tables.points, tables.chunks, tables.model)
-    write_point_features(ex.point_features, output_path, fmt)
-    write_chunk_features(ex.chunk_features, output_path, fmt)
+    write_point_features(ex.point_features, output_path, fmt, boxes)
+    write_chunk_features(ex.chunk_features, output_path, fmt, boxes)
 
 
 def run_incremental(spark: SparkSession, tables: Tables, requests_path: str, output_path: str,

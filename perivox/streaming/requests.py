@@ -53,7 +53,7 @@ def run_request_dedup(spark: SparkSession, requests_path: str, boxes: DataFrame,
     """
     known = boxes.select("box_id").distinct().withColumn("known_box", F.lit(True))
     out = (distinct_requests(read_request_stream(spark, requests_path, file_glob))
-           .join(F.broadcast(known), "box_id", "left")
+           .join(known, "box_id", "left")
            .select("request_id", "box_id", "requested_at", "attempt",
                    F.coalesce("known_box", F.lit(False)).alias("known_box")))
     query = (out.writeStream.format("parquet").option("path", output_path)
