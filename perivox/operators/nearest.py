@@ -13,6 +13,9 @@ unsettled sources, replicate those instead.  Each level is checkpointed to
 the session's checkpoint folder, which cuts the lineage of the loop and lets
 a lost executor recompute only the current level.
 
+The search carries ids and positions only.  Other columns of the sources are
+written once and joined back to the result.
+
 Ties go to the lowest target id.  Sources without a position, or whose group
 has no target, get NULL.
 """
@@ -87,8 +90,15 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
     if target_id in src_cols or distance_col in src_cols:
         raise ValueError("sources already hold the output columns")
 
+    ids = [*keys, source_id]
+    carried = [c for c in src_cols if c in (*ids, *coords)]
+    whole = None
+    if len(carried) < len(src_cols):
+        sources = materialize(sources, "nearest-sources")
+        whole = sources.select(*src_cols).dropDuplicates(ids)
+
     has_pos = _located(xs, ys, zs)
-    payload = F.struct(*[F.col(c) for c in src_cols]).alias("__row")
+    payload = F.struct(*[F.col(c) for c in carried]).alias("__row")
     located = sources.select(
         *[F.col(k).alias(f"__k_{k}") for k in keys],
         F.col(source_id).alias("__sid"),
@@ -191,4 +201,9 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)
-    return result
+    if whole is None:
+        return result
+    found = result.select(*[F.col(c).alias(f"__found_{i}") for i, c in enumerate(ids)],
+                          target_id, distance_col)
+    same = [F.col(c).eqNullSafe(F.col(f"__found_{i}")) for i, c in enumerate(ids)]
+    return whole.join(found, same).select(*src_cols, target_id, distance_col)

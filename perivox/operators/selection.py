@@ -59,6 +59,10 @@ def box_points(points: DataFrame, targets: DataFrame, grid: BoxGrid,
            .where(valid_embedding("embedding", components)))
     tagged = _tag_boxes(pts, grid, closed, keep_bounds)
     wanted = targets.select("box_id", "root_id")
+    if deduplicate:
+        # Copies share point_id.  They go before the join with the targets, so
+        # that no shuffle by object follows it and Spark can split a large one.
+        tagged = tagged.dropDuplicates(["box_id", "root_id", "point_id"])
     tagged = tagged.join(wanted, ["box_id", "root_id"], "left_semi")
     out_cols = ["box_id", "point_id", "root_id", "x", "y", "z"]
     if keep_embedding or model is None:
@@ -66,17 +70,11 @@ def box_points(points: DataFrame, targets: DataFrame, grid: BoxGrid,
     out_cols += [f"b_{c}" for c in BOUND_COLUMNS] if keep_bounds else []
     label = None
     if model is not None:
-        # Score before collapsing copies: the embedding can then be dropped
-        # ahead of the shuffle, and the label is derived after it.
         tagged = score(tagged, model, "embedding", keep_embedding=True)
         names = [posterior_column(c) for c in model.classes]
         out_cols += names
         label = argmax_label([F.col(n) for n in names], model.classes)
     tagged = tagged.select(*out_cols)
-    if deduplicate:
-        # Copies share point_id (and therefore root_id); keying on
-        # (box_id, root_id, point_id) reuses the partitioning of the join.
-        tagged = tagged.dropDuplicates(["box_id", "root_id", "point_id"])
     if label is not None:
         tagged = tagged.withColumn("pred_label", label)
     if not keep_embedding and "embedding" in tagged.columns:

@@ -135,7 +135,7 @@ class FeatureExtraction:
         """
         if "point_features" in self.__dict__:
             return found_roots(self.point_features)
-        return found_roots(self.box_points(scored=False).drop("embedding"))
+        return found_roots(self.box_points(deduplicate=False).drop("embedding"))
 
     @cached_property
     def box_chunks(self) -> DataFrame:

@@ -29,18 +29,19 @@ def test_selection_plans(spark):
     assert "GreaterThanOrEqual(x," in scan and "LessThanOrEqual(z," in scan, scan
 
 
-def test_nearest_levels_join_on_cells(spark, monkeypatch):
-    plans = []
+def test_nearest_levels_join_narrow_rows_on_cells(spark, monkeypatch):
+    plans = {}
     real = nearest_module.materialize
 
     def capture(df, name):
-        plans.append(_plan(df))
+        plans[name] = _plan(df)
         return real(df, name)
 
     monkeypatch.setattr(nearest_module, "materialize", capture)
     ex = FeatureExtraction.from_tables(Tables(spark, data_dir("sf0.01")))
     ex.point_features
-    assert len(plans) >= 2
-    for plan in plans:
+    for plan in plans.values():
         assert not any(f in plan for f in FORBIDDEN), plan
-    assert "__cx" in plans[1] and "__cy" in plans[1] and "__cz" in plans[1]
+    levels = [plan for name, plan in plans.items() if name.startswith("nearest-level")]
+    assert "__cx" in levels[0] and "__cy" in levels[0] and "__cz" in levels[0]
+    assert not any("posterior" in plan or "embedding" in plan for plan in levels)
