@@ -26,6 +26,8 @@ BANDS, ROWS = 8, 4
 # ones than those compared keep chance agreement rare.
 LONG_SHINGLE = 12
 CHUNK = 64
+# Lines in a band up to which all of them are compared with one another.
+CROWDED = 32
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
@@ -53,21 +55,44 @@ def signatures(lines: DataFrame) -> DataFrame:
         F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks)])
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of lines that share a band.
+def _paired(bands: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """Pairs of lines in a common band, the bands with company, and their folder.
 
-    Members of a band are paired with its smallest and its largest one, which
-    connects them all without the square of their number in pairs.
+    All members of a band are paired with one another.  Where they are more
+    than ``CROWDED``, that would grow with the square of their number; each is
+    then paired with the smallest and the largest one, which connects them.
+    """
+    company = (bands.groupBy("band")
+               .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
+               .where("n > 1"))
+    shared, folder = write_scratch(bands.join(company, "band"), "line-bands")
+    sets = (shared.where(F.col("n") <= CROWDED).groupBy("band")
+            .agg(F.sort_array(F.collect_list("key")).alias("keys")))
+    among = (sets.select("keys", F.posexplode("keys").alias("at", "a"))
+             .select("a", F.explode(F.expr("slice(keys, at + 2, size(keys))")).alias("b")))
+    ends = (shared.where(F.col("n") > CROWDED)
+            .select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
+            .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")))
+    return among.union(ends), shared, folder
+
+
+def candidate_pairs(signed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Distinct pairs ``a``, ``b`` of lines that share a band, and the folders they are read from.
+
+    Crowded bands hold many variants of one phrase, of which only some are
+    alike.  They are cut by every other band of their members, and the lines
+    that share two bands are paired in the same way.
     """
     bands = signed.select("key", F.explode(F.array(*[
         F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
         for band in range(BANDS)])).alias("band"))
-    ends = (bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-            .where("low < high"))
-    return (bands.join(ends, "band")
-            .select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
-            .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
-            .distinct())
+    pairs, shared, folder = _paired(bands)
+    crowded = shared.where(F.col("n") > CROWDED).select("key", "band")
+    others = shared.select("key", F.col("band").alias("other"))
+    cut = crowded.join(others, "key").where("band != other").select(
+        "key", F.xxhash64(F.least("band", "other"), F.greatest("band", "other")).alias("band"))
+    closer, _, closer_folder = _paired(cut.distinct())
+    return pairs.union(closer).distinct(), [folder, closer_folder]
 
 
 def _shingles(line: str) -> Column:
@@ -85,7 +110,9 @@ def _shingles(line: str) -> Column:
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` between lines whose exact Jaccard similarity is high enough."""
-    pairs, pairs_folder = write_scratch(candidate_pairs(signatures(lines)), "line-pairs")
+    candidates, band_folders = candidate_pairs(signatures(lines))
+    pairs, pairs_folder = write_scratch(candidates, "line-pairs")
+    discard(*band_folders)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts, texts_folder = write_scratch(
         lines.select("key", "line").join(wanted, "key").dropDuplicates(["key"]), "line-texts")

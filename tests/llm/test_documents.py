@@ -178,6 +178,22 @@ def test_lines_keep_their_first_occurrence(spark, nothing):
     assert lines.deduplicate_lines(nothing).count() == 0
 
 
+def test_similar_lines_of_a_small_group_are_all_linked(spark):
+    draw = random.Random(3)
+    words = [f"{draw.choice('bcdfg')}{draw.choice('aeiou')}{n}" for n in range(400)]
+    texts = []
+    for _ in range(12):
+        base = draw.sample(words, 40)
+        texts += [" ".join([*base[:k], draw.choice(words), *base[k + 1:]]) for k in draw.sample(range(40), 10)]
+    keyed = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "key long, line string")
+    found = {(r.a, r.b) for r in lines.similar_lines(keyed).collect()}
+    sets = [{text[at:at + 8] for at in range(len(text) - 7)} for text in texts]
+    expected = {(a, b) for b in range(len(texts)) for a in range(b)
+                if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert found <= expected
+    assert len(found) >= 0.97 * len(expected) > 0
+
+
 def test_personal_data(spark, documents, nothing):
     trees = pii.train(spark)
     found = {r.doc_id: r for r in pii.find(documents, trees).collect()}
