@@ -148,5 +148,31 @@ def score(df: DataFrame, model: LinearModel, embedding: str = "embedding",
     return scored
 
 
+def score_with_model(df: DataFrame, model: object, classes: Sequence[str],
+                     embedding: str = "embedding") -> DataFrame:
+    """As :func:`score`, with any fitted model that has ``predict_proba``.
+
+    The model gets the embeddings of an Arrow batch as rows of a matrix and
+    returns one column per class, in the order of ``classes``.  It is sent to
+    the tasks, so it must be picklable.  Embeddings with NaN or infinite values
+    get NULL posteriors and label, as do rows for which the model returns NaN.
+    """
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def posteriors(batch: pd.Series) -> pd.Series:
+        if len(batch) == 0:
+            return pd.Series([], dtype=object)
+        x = np.stack(batch.to_numpy()).astype(np.float64)
+        usable = np.isfinite(x).all(axis=1)
+        p = np.full((len(x), len(classes)), np.nan)
+        if usable.any():
+            p[usable] = model.predict_proba(x[usable])
+        return pd.Series([None if np.isnan(row).any() else row for row in p], dtype=object)
+
+    names = [posterior_column(c) for c in classes]
+    scored = df.withColumn("__p", posteriors(F.col(embedding)))
+    scored = scored.withColumns({n: F.col("__p")[i] for i, n in enumerate(names)}).drop("__p")
+    return scored.withColumn("pred_label", argmax_label([F.col(n) for n in names], classes))
+
+
 def posterior_names(classes: Sequence[str]) -> list[str]:
     return [posterior_column(c) for c in classes]

@@ -88,6 +88,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "model": MODEL_SCHEMA,
     "requests": REQUESTS_SCHEMA,
     "point_labels": POINT_LABELS_SCHEMA,
+    "delivered_targets": TARGETS_SCHEMA,
+    "delivered_points": POINTS_SCHEMA,
+    "delivered_chunks": CHUNKS_SCHEMA,
 }
 
 
