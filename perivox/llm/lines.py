@@ -60,7 +60,8 @@ def _paired(bands: DataFrame) -> tuple[DataFrame, DataFrame, str]:
 
     All members of a band are paired with one another.  Where they are more
     than ``CROWDED``, that would grow with the square of their number; each is
-    then paired with the smallest and the largest one, which connects them.
+    then paired with the smallest and the largest one only, so two that are like
+    neither of these can be missed.
     """
     company = (bands.groupBy("band")
                .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
