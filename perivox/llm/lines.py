@@ -1,7 +1,7 @@
 """De-duplication of lines that are equal or nearly so, over all documents.
 
-Every line's character shingles are hashed, and minima of the hashes under
-different masks form its MinHash signature.  Lines that agree in a band
+Every line's eight-character shingles are hashed, and minima of the hashes
+under different masks form its MinHash signature.  Lines that agree in a band
 of the signature are compared shingle by shingle; those with a Jaccard
 similarity of 0.8 or more are linked, and of each component of links only the
 first line in the corpus stays.  Everything is a built-in Spark function.
@@ -22,9 +22,8 @@ SIMILARITY = 0.8
 # Bands of the signature and hashes in each: lines at the similarity above
 # agree in at least one with a probability of 1 - (1 - 0.8 ** 4) ** 8 = 0.99.
 BANDS, ROWS = 8, 4
-# Characters of a shingle in signatures, where the line has so many left; longer
-# ones than those compared keep chance agreement rare.
-LONG_SHINGLE = 12
+# Lines are cut into chunks that overlap by a shingle less one character, so
+# that taking a shingle out never scans a long line from its start.
 CHUNK = 64
 # Lines in a band up to which all of them are compared with one another.
 CROWDED = 32
@@ -39,18 +38,24 @@ def occurrences(documents: DataFrame, id_column: str, text_column: str) -> DataF
             .withColumn("key", F.xxhash64("line")))
 
 
+def _chunks(line: str) -> Column:
+    """Overlapping chunks of a line that together hold each of its shingles once."""
+    return F.regexp_extract_all(
+        line, F.lit(rf"(?s)(?=(.{{{SHINGLE},{CHUNK + SHINGLE - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
+
+
 def signatures(lines: DataFrame) -> DataFrame:
     """``key`` and the columns ``m0``, ``m1``... of every line of eight characters or more.
 
-    Only shingles that no letter from A to Z precedes are hashed: those at
-    word starts, and all in scripts without spaces.  Equal lines have equal
-    shingles, so their minima merge before the shuffle and each task sends a
+    The shingles are those that lines are compared by.  Equal lines have equal
+    ones, so their minima merge before the shuffle and each task sends a
     popular line once.
     """
-    masks = [random.Random(k).getrandbits(31) for k in range(BANDS * ROWS)]
-    shingles = lines.select("key", F.explode(F.regexp_extract_all(
-        "line", F.lit(rf"(?s)(?<![A-Za-z])(?=(.{{{SHINGLE},{LONG_SHINGLE}}}))"), F.lit(1))).alias("shingle"))
-    hashed = shingles.select("key", F.hash("shingle").alias("h"))
+    masks = [random.Random(k).getrandbits(32) - 2 ** 31 for k in range(BANDS * ROWS)]
+    chunks = lines.select("key", F.explode(_chunks("line")).alias("chunk"))
+    shingles = chunks.select("key", "chunk", F.explode(
+        F.sequence(F.lit(1), F.length("chunk") - (SHINGLE - 1))).alias("at"))
+    hashed = shingles.select("key", F.hash(F.substring("chunk", F.col("at"), F.lit(SHINGLE))).alias("h"))
     return hashed.groupBy("key").agg(*[
         F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks)])
 
@@ -97,14 +102,8 @@ def candidate_pairs(signed: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def _shingles(line: str) -> Column:
-    """The set of a line's eight-character shingles, as 64-bit hashes.
-
-    They are taken from chunks that overlap by a shingle less one character,
-    so that none is looked for from the start of a long line.
-    """
-    chunks = F.regexp_extract_all(
-        line, F.lit(rf"(?s)(?=(.{{{SHINGLE},{CHUNK + SHINGLE - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
-    return F.array_distinct(F.flatten(F.transform(chunks, lambda chunk: F.transform(
+    """The set of a line's eight-character shingles, as 64-bit hashes."""
+    return F.array_distinct(F.flatten(F.transform(_chunks(line), lambda chunk: F.transform(
         F.sequence(F.lit(1), F.length(chunk) - (SHINGLE - 1)),
         lambda at: F.xxhash64(F.substring(chunk, at, F.lit(SHINGLE)))))))
 

@@ -194,6 +194,25 @@ def test_similar_lines_of_a_small_group_are_all_linked(spark):
     assert len(found) >= 0.97 * len(expected) > 0
 
 
+def _similar_pairs(texts):
+    sets = [{text[at:at + 8] for at in range(len(text) - 7)} for text in texts]
+    return {(a, b) for b in range(len(texts)) for a in range(b)
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+
+
+def test_short_lines_that_differ_in_a_character_are_linked(spark):
+    draw = random.Random(11)
+    texts = []
+    for _ in range(400):
+        base = "".join(draw.choices("abcdefghij klmno", k=draw.randint(18, 80)))
+        texts += [base + "x", base + "y"]
+    keyed = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "key long, line string")
+    found = {(r.a, r.b) for r in lines.similar_lines(keyed).collect()}
+    expected = _similar_pairs(texts)
+    assert found <= expected
+    assert len(found) >= 0.97 * len(expected) > 0
+
+
 def test_personal_data(spark, documents, nothing):
     trees = pii.train(spark)
     found = {r.doc_id: r for r in pii.find(documents, trees).collect()}
