@@ -213,6 +213,21 @@ def test_short_lines_that_differ_in_a_character_are_linked(spark):
     assert len(found) >= 0.97 * len(expected) > 0
 
 
+def test_many_variants_of_one_phrase_are_all_connected(spark):
+    draw = random.Random(5)
+    words = [f"{draw.choice('bcdfg')}{draw.choice('aeiou')}{n}" for n in range(3000)]
+    phrase, texts = draw.sample(words, 30), []
+    for _ in range(250):
+        own = draw.sample(words, 4)
+        texts += [" ".join([*phrase, *own[:k], draw.choice(words), *own[k:]]) for k in (0, 4)]
+    keyed = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "key long, line string")
+    links = lines.similar_lines(keyed)
+    component = {r.node: r.component for r in simhash.connected_components(links).collect()}
+    expected = _similar_pairs(texts)
+    assert {(r.a, r.b) for r in links.collect()} <= expected
+    assert expected and all(component.get(a, a) == component.get(b, b) for a, b in expected)
+
+
 def test_personal_data(spark, documents, nothing):
     trees = pii.train(spark)
     found = {r.doc_id: r for r in pii.find(documents, trees).collect()}
