@@ -43,6 +43,9 @@ SAMPLE_PAGES = 2000
 WORD = "word"
 # What a tag costs that only articles use; and one that no sampled page has.
 LEAST_COST, UNSEEN_COST = 0.05, 1.0
+# The most that a tag costs, in words: a linked list item has four tags, and a
+# list of them must not outweigh the article on either side.
+MOST_WORDS = 1.0
 
 
 def _left_out(name: str, attributes: str, in_article: bool) -> bool:
@@ -109,13 +112,15 @@ def best_text(page: str, weights: dict[str, float]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def fit_weights(pages: DataFrame, html_column: str = "html",
-                sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
+def fit_weights(pages: DataFrame, html_column: str = "html", sample_pages: int = SAMPLE_PAGES,
+                id_column: str = "page_id") -> dict[str, float]:
     """Log-odds of words and tags to stand in an article.
 
-    They are counted on up to ``sample_pages`` pages that mark their article;
-    the result has one number per tag name.  Words always score above and tags
-    always below zero; without such pages all tags cost the same.
+    They are counted on up to ``sample_pages`` pages that mark their article,
+    drawn from all such pages by a hash of their id, so that neighbours in a
+    file do not decide alone.  The result has one number per tag name.  Words
+    always score above and tags below zero, but no tag costs more than
+    ``MOST_WORDS``; without such pages all tags cost the same.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,26 +135,32 @@ def fit_weights(pages: DataFrame, html_column: str = "html",
                               schema=pa.schema([("token", pa.string()), ("article", pa.bool_()),
                                                 ("n", pa.int64())]))
 
-    marked = pages.select(F.col(html_column).alias("html")).where(
-        F.lower("html").contains("<article")).limit(sample_pages)
-    rows = (marked.mapInArrow(work, "token string, article boolean, n long")
+    marked = pages.where(F.lower(html_column).contains("<article"))
+    # Ids are drawn first, so that only the chosen pages are moved.
+    drawn = marked.select(F.xxhash64(id_column).alias("draw")).orderBy("draw").limit(sample_pages)
+    last = drawn.agg(F.max("draw")).first()[0]
+    chosen = marked.where(F.xxhash64(id_column) <= F.lit(last)).select(
+        F.col(html_column).alias("html")).limit(sample_pages)
+    rows = (chosen.mapInArrow(work, "token string, article boolean, n long")
             .groupBy("token").agg(F.sum(F.when(F.col("article"), F.col("n")).otherwise(0)).alias("inside"),
                                   F.sum(F.when(F.col("article"), 0).otherwise(F.col("n"))).alias("outside"))
             .collect())
     odds = {row.token: log((row.inside + 1) / (row.outside + 1)) for row in rows}
-    weights = {token: min(-LEAST_COST, value) for token, value in odds.items()}
-    return weights | {WORD: max(1.0, odds.get(WORD, 0.0))}
+    word = max(1.0, odds.get(WORD, 0.0))
+    weights = {token: max(-MOST_WORDS * word, min(-LEAST_COST, value)) for token, value in odds.items()}
+    return weights | {WORD: word}
 
 
 def extract(pages: DataFrame, html_column: str = "html",
-            weights: dict[str, float] | None = None) -> DataFrame:
+            weights: dict[str, float] | None = None, id_column: str = "page_id") -> DataFrame:
     """``pages`` with the main text of every whole page in place of its markup.
 
     Null and empty pages, and pages without words outside the parts that are
     left out, have an empty text.  ``weights`` are fitted to ``pages`` if not
-    given.  Nothing is shuffled.
+    given, which needs ``id_column``.  No page is shuffled but those that the
+    weights are counted on.
     """
-    weights = weights or fit_weights(pages, html_column)
+    weights = weights or fit_weights(pages, html_column, id_column=id_column)
     place = pages.columns.index(html_column)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

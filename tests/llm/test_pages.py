@@ -43,3 +43,21 @@ def test_main_text(spark):
     assert found[3] == found[4] == ""
     assert found[6].startswith("cut off here") and found[7] == "no markup, 1 < 2"
     assert main_text.extract(table(spark, [])).count() == 0
+
+
+def test_a_linked_list_does_not_cut_an_article(spark):
+    words = "the river rose again after a week of rain and many roads were closed "
+    menu = "<div>" + "<li><a href='/x'>Menu</a></li>" * 40 + "</div>"
+    plain = f"<body>{menu}<article><p>{words * 5}</p></article></body>"
+    links = "<ul>" + "<li><a href='/r'>Closed road</a></li>" * 6 + "</ul>"
+    listed = f"<body>{menu}<article><p>{words * 2}</p>{links}<p>{words * 2}</p></article></body>"
+    pages = table(spark, [(n, "http://hot", plain) for n in range(200)] + [(200, "http://other", listed)])
+    text = main_text.extract(pages).where("page_id = 200").first().html
+    paragraph = (words * 2).strip()
+    assert text.split("\n") == [paragraph, *["Closed road"] * 6, paragraph]
+
+
+def test_weights_are_counted_on_pages_from_the_whole_table(spark):
+    first, other = "<article><p>one two</p></article>", "<article><h2>one</h2><p>two</p></article>"
+    pages = table(spark, [(n, None, first if n < 100 else other) for n in range(200)]).coalesce(1)
+    assert "h2" in main_text.fit_weights(pages, sample_pages=20)
