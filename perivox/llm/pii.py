@@ -86,10 +86,13 @@ def _order(span: Span) -> tuple[int, int]:
 # Generous patterns of each kind.  Numbers start where no other number ends.
 CANDIDATES = (
     ("email", re.compile(r"(?<!\w)\w[\w.]{0,63} ?[\[(]? ?(?:at|AT) ?[\])]? ?\w[\w-]{0,63} ?[\[(]? ?(?:dot|DOT) ?[\])]? ?[a-z]{2,6}\b")),
+    ("email", re.compile(r"(?<!\w)\w[\w.+-]{0,63} ?[\[(] ?(?:at|AT) ?[\])] ?\w[\w-]{0,63}(?:\.\w[\w-]{0,63})+")),
+    ("ip", re.compile(r"(?<![\w:])(?=:*[0-9a-fA-F])(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,6})?::"
+                      r"(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,6})?(?![\w:])")),
     ("ip", re.compile(r"(?<![0-9a-fA-F:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![0-9a-fA-F:])")),
     ("card", re.compile(r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){2}[ .-]?[0-9]{1,7}(?![0-9])")),
-    ("phone", re.compile(r"(?<![0-9+])\(?0?[0-9]{2,4}\)?[ ./-][0-9]{3,4}[ ./-]?[0-9]{3,5}(?![0-9])")),
-    ("secret", re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{20,512}(?![A-Za-z0-9_+/-])")),
+    ("phone", re.compile(r"(?<![0-9+])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+")),
 )
 CONTEXTS = (
     re.compile(r"call|tel|phone|fax|mobil|llam|appel|ruf", re.IGNORECASE),
@@ -156,6 +159,14 @@ def example(rng: random.Random) -> tuple[str, Span | None]:
         ("card", "paid with visa ", "4" + number(15)),
         ("phone", "call ", f"({number(3)}) {number(3)}-{number(4)}"),
         ("phone", "tel. ", f"0{number(3)}{gap}{number(3)}{gap}{number(4)}"),
+        ("email", "write to ", f"{word()} [at] {word()}.com"),
+        ("email", "mail ", f"{word()}.{word()}(at){word()}.{word()}.org"),
+        ("ip", "from host ", f"{code('0123456789abcdef')[:4]}:{code('0123456789abcdef')[:3]}::{number(1)}"),
+        ("ip", "login from ", f"fe80::{':'.join(code('0123456789abcdef')[:4] for _ in range(rng.randint(1, 4)))}"),
+        ("phone", "appelez le ", "0" + number(1) + "".join(gap + number(2) for _ in range(4))),
+        ("phone", "llame al ", f"6{number(2)}" + "".join(gap + number(2) for _ in range(3))),
+        ("phone", "phone ", "0" + number(9)),
+        ("secret", "private key: ", "".join(rng.choices("ABCDEFGHIJKLMNOPabcdefghijklmnop0123456789+/", k=rng.randint(400, 3000)))),
         ("secret", 'token = "', code("0123456789abcdef")),
         ("secret", "api key: ", code("ABCDEFGHIJKLMNOPabcdefghijklmnop0123456789")),
         (None, "order number ", number(16)), (None, "invoice ", number(14)),
@@ -164,6 +175,10 @@ def example(rng: random.Random) -> tuple[str, Span | None]:
         (None, "total ", f"{number(3)} {number(3)} {number(3)}"),
         (None, "", "_".join(word() for _ in range(6)) + "_" + "-".join(word() for _ in range(3))),
         (None, "see ", "/".join(word() for _ in range(8))),
+        (None, "see ", "/".join(word() for _ in range(rng.randint(8, 200))) + "/" + number(2)),
+        (None, "on ", f"20{number(2)}-0{number(1)}-1{number(1)}"), (None, "", f"1{number(1)}.0{number(1)}.20{number(2)}"),
+        (None, "from ", f"19{number(2)}-20{number(2)}"), (None, "about ", f"0.{number(rng.randint(6, 12))}"),
+        (None, "nearly ", number(rng.randint(7, 12))), (None, "call ", f"{rng.choice(('add', 'bed', 'face'))}::{rng.choice(('add', 'dec'))}"),
         (None, "", f"look at {word()} dot com and {word()}"), (None, "", "a" * rng.randint(20, 60)),
     ))
     before = " ".join(word() for _ in range(rng.randint(0, 6))) + " "

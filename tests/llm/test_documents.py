@@ -245,6 +245,21 @@ def test_personal_data(spark, documents, nothing):
     assert pii.find(nothing, trees).count() == 0
 
 
+def test_personal_data_in_other_common_forms(spark):
+    # All values are made up for the test.
+    key = "".join(random.Random(2).choices("ABCDEFGHabcdefgh0123456789", k=900))
+    forms = [("phone", "appelez le ", "01 42 68 53 00"),
+             ("phone", "phone ", "0142685300"), ("phone", "llame al ", "612 34 56 78"),
+             ("ip", "from host ", "2001:db8::1"), ("email", "write to ", "jo [at] example.com"),
+             ("secret", "api key: ", key)]
+    _, found = pii.judge([f"please {lead}{value} today" for _, lead, value in forms], pii.train(spark))
+    assert [[(s.kind, s.start, s.end) for s in spans] for spans in found] == [
+        [(kind, 7 + len(lead), 7 + len(lead) + len(value))] for kind, lead, value in forms]
+    assert pii.Span(4, "phone", 18) in pii.candidates("tel 01.42.68.53.00")
+    _, found = pii.judge(["built on 2024-01-10 for about 0.12345678 of them"], pii.train(spark))
+    assert found == [[]]
+
+
 def test_pipeline(spark, documents, tmp_path):
     table = documents.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"),
                              F.length("text").alias("n_chars"))
