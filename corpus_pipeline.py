@@ -26,10 +26,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
+    """The document with the smallest id of every group of near-duplicates.
+
+    Documents without an id cannot be told apart: all stay if any of them has
+    no near-duplicate with an id.
+    """
     grouped = simhash.near_duplicates(docs, words_per_shingle=3, max_distance=2)
-    first = grouped.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    first = grouped.where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -260,6 +260,13 @@ def test_personal_data_in_other_common_forms(spark):
     assert found == [[]]
 
 
+def test_documents_without_an_id_stay_unless_they_are_copies(spark):
+    text, other = "a walk along the river in the early morning", "prices of wheat fell for the third month"
+    for null_text, kept in ((other, {None, 1}), (text, {1})):
+        rows = spark.createDataFrame([(1, text), (2, text), (None, null_text)], "doc_id long, text string")
+        assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, rows, "").collect()} == kept
+
+
 def test_pipeline(spark, documents, tmp_path):
     table = documents.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"),
                              F.length("text").alias("n_chars"))
