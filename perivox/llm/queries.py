@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.llm import (
-    bpe, exact_dedup, grammar, lines, main_text, packing, pii, quality, simhash, warc,
+    bpe, exact_dedup, grammar, lines, main_text, packing, pii, quality, simhash, superminhash, warc,
+    whitening,
 )
 from perivox.session import scratch_path
 
@@ -112,3 +113,19 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     found = main_text.extract(pages(spark, folder).select("page_id", "url", "html"))
     return found.select("page_id", "url", F.col("html").alias("text"),
                         F.length("html").cast("long").alias("n_chars"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight leading components, each with variance one.
+
+    A ``deviation`` beyond 64 bits is null.
+    """
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return whitening.whiten_embeddings(vectors).select(
+        "vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        "explained", "identity_error")
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document among those that share four fifths of their word pairs."""
+    return superminhash.near_duplicates(documents(spark, folder), words_per_shingle=2)
