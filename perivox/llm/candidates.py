@@ -1,15 +1,16 @@
 """Search for similar items among those that share a band of their signature.
 
-Crowded bands would give pairs by the square of their size.  Most members of
-such a band are variants of one thing, though, and a few comparisons connect
-them.  The others are compared with everything in the band if they are few,
-and else the band is split by further bands of the signature, until they are.
+Small bands are compared completely.  A crowded one would give pairs by the
+square of its size, but most of its members are variants of one thing: each is
+compared with a few members drawn from the band, which connects most of them.
+What is left apart then is compared by its rarest shingles, which misses no
+similar pair.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,70 +18,95 @@ from pyspark.sql import functions as F
 from perivox.llm.components import connected_components
 from perivox.session import discard, materialize, write_scratch
 
-# Members of a band that are compared with all others in it.
+# Members of a band up to which all are compared with one another.
 CROWDED = 32
-# Times that a crowded band is split; what is left then is compared completely.
-SPLITS = 3
+# Members that every one in a larger band is compared with.
+DRAWN = 6
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
-    """``rows`` of ``band`` and ``key`` with ``component``, where a band holds several.
+def _apart(rows: DataFrame) -> DataFrame:
+    """``rows`` of ``band``, ``key`` and ``component`` whose band holds several components.
 
-    ``main`` is the band's largest component, ``others`` the number of keys
-    outside it, and ``low`` and ``high`` are two of its keys.
+    ``n`` is the number of keys in the band and ``drawn`` some of them, chosen
+    by the lowest key under different masks.
     """
-    parts = rows.groupBy("band", "component").agg(
-        F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
-    bands = (parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"),
-                                       F.count("*").alias("components"), F.min("low").alias("low"),
-                                       F.max("high").alias("high"))
-             .where("components > 1")
-             .select("band", F.col("most.component").alias("main"), (F.col("n") - F.col("most.n")).alias("others"),
-                     "low", "high"))
-    return rows.join(bands, "band")
-
-
-def _pairs(rows: DataFrame, crowded: float) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of different components to compare, from rows of ``_grouped``."""
-    few = rows.where(F.col("others") <= crowded)
-    a, b = few.where("component != main").alias("a"), few.alias("b")
-    complete = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-                      & ((F.col("b.component") == F.col("b.main")) | (F.col("a.key") < F.col("b.key"))))
-    pairs = complete.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
-    ends = (rows.where(F.col("others") > crowded)
-            .select("key", F.explode(F.array("low", "high")).alias("end")).where("key != end")
-            .select(F.least("key", "end").alias("a"), F.greatest("key", "end").alias("b")))
-    return pairs.union(ends).distinct()
+    masks = [random.Random(k).getrandbits(63) for k in range(DRAWN)]
+    bands = rows.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+        *[F.min(F.col("key").bitwiseXOR(F.lit(mask))).alias(f"k{k}") for k, mask in enumerate(masks)])
+    drawn = F.array(*[F.col(f"k{k}").bitwiseXOR(F.lit(mask)) for k, mask in enumerate(masks)])
+    return rows.join(bands.where("low < high").select("band", "n", drawn.alias("drawn")), "band")
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` to compare first, from rows of ``_apart``."""
+    sets = rows.where(F.col("n") <= CROWDED).groupBy("band").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    among = (sets.select("keys", F.posexplode("keys").alias("at", "key"))
+             .select("key", F.explode(F.expr("slice(keys, at + 2, size(keys))")).alias("other")))
+    drawn = rows.where(F.col("n") > CROWDED).select("key", F.explode("drawn").alias("other")).where("key != other")
+    return among.union(drawn).select(
+        F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+
+
+def rare_pairs(sets: DataFrame, linked: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` that hold all similar lines of different components.
+
+    Two sets that are similar enough share one of their rarest shingles, if of
+    each set all but ``similarity`` of its size, and one more, are looked at.
+    ``at`` is a shingle's place from the rarest on: at the first one that two
+    lines share, what follows must suffice for the similarity.  Of the lines
+    with a shingle, those outside its most frequent component are joined with
+    all, so a phrase whose variants are connected already costs no pairs.
+    """
+    each = sets.select("key", F.explode("shingles").alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    ranked = counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    size = F.size("all")
+    # The small number keeps rounding from making the prefix too short.
+    prefix = F.slice("all", 1, (size - F.ceil(size * similarity - 1e-6) + 1).cast("int"))
+    rare = (ranked.select("key", size.alias("size"), F.posexplode(prefix).alias("at", "found"))
+            .select("key", "size", "at", "found.shingle")
+            .join(linked.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("component", F.coalesce("component", "key")))
+    rare, folder = write_scratch(rare, "rare-shingles")
+    mixed = (rare.groupBy("shingle", "component").count().groupBy("shingle")
+             .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("components"))
+             .where("components > 1").select("shingle", "main"))
+    apart = rare.join(mixed, "shingle")
+    a, b = apart.where("component != main").alias("a"), apart.alias("b")
+    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    needed = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
+                   & (F.col("a.component") != F.col("b.component")) & (left >= needed))
+    found = materialize(pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
+                        .distinct(), "rare-pairs")
+    discard(folder)
+    return found
 
 
 def similar_links(signed: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                  crowded: int = CROWDED) -> DataFrame:
+                  shingle_sets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar items which share a band.
 
     ``signed`` has a ``key`` (long) per item and its ``bands``, an array of
     hashes that must differ between places.  ``verify`` gets distinct pairs
     and returns the similar ones, written to storage.  Not every similar pair
-    has a link of its own: some are connected through others.  Two items that
-    meet in crowded bands only must agree in further bands to be compared.
+    has a link of its own: some are connected through others.
+
+    ``shingle_sets`` gives the sets ``shingles`` for a table of keys: those in
+    crowded bands that the first comparisons leave in several components.
     """
-    rows = signed.select("key", F.col("key").alias("component"), F.posexplode("bands").alias("place", "band"))
-    links = []
-    for split in range(SPLITS + 1):
-        rows, folder = write_scratch(_grouped(rows), "bands")
-        links.append(verify(_pairs(rows, crowded if split < SPLITS else float("inf"))))
-        rest = rows.where(F.col("others") > crowded).select("band", "key", "place")
-        if split == SPLITS or rest.isEmpty():
-            discard(folder)
-            break
-        linked = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("node", "key")
-        apart = rest.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
-        apart = materialize(_grouped(apart).select("key", "component", "place", "band"), "crowded-bands")
-        discard(folder)
-        # The next bands round from the one at hand, and further on in every split.
-        ways = F.transform(F.sequence(F.lit(1), F.size("bands") - 1), lambda step: F.struct(
-            ((F.col("place") + step) % F.size("bands")).alias("place"), step.alias("step")))
-        rows = (apart.join(signed, "key").select("key", "component", "band", "bands", F.explode(ways).alias("way"))
-                .where(F.col("way.step") <= 8)
-                .select("key", "component", "way.place",
-                        F.xxhash64("band", F.get("bands", F.col("way.place"))).alias("band")))
-    return reduce(DataFrame.union, links)
+    bands = signed.select("key", F.col("key").alias("component"), F.explode("bands").alias("band"))
+    rows, folder = write_scratch(_apart(bands), "bands")
+    links = verify(_pairs(rows))
+    crowded = rows.where(F.col("n") > CROWDED).select("band", "key")
+    if not crowded.isEmpty():
+        linked = materialize(connected_components(links), "connected")
+        labelled = crowded.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn(
+            "component", F.coalesce("component", "key"))
+        sets, sets_folder = write_scratch(
+            shingle_sets(_apart(labelled).select("key").distinct()), "shingle-sets")
+        links = links.union(verify(rare_pairs(sets, linked, similarity)))
+        discard(sets_folder)
+    discard(folder)
+    return links

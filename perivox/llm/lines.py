@@ -4,21 +4,19 @@ Every line's eight-character shingles are hashed, and minima of the hashes
 under different masks form its MinHash signature.  Lines that agree in a band
 of the signature are compared shingle by shingle; those with a Jaccard
 similarity of 0.8 or more are linked, and of each component of links only the
-first line in the corpus stays.  Lines in crowded bands are compared by their
-rarest shingles, as far as they are not connected yet.  Everything is a
-built-in Spark function.
+first line in the corpus stays.  Everything is a built-in Spark function.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perivox.llm.candidates import similar_links
 from perivox.llm.components import connected_components
-from perivox.session import discard, materialize, write_scratch
+from perivox.session import materialize
 
 SHINGLE = 8
 SIMILARITY = 0.8
@@ -28,8 +26,6 @@ BANDS, ROWS = 8, 4
 # Lines are cut into chunks that overlap by a shingle less one character, so
 # that taking a shingle out never scans a long line from its start.
 CHUNK = 64
-# Lines in a band up to which all of them are compared with one another at once.
-CROWDED = 32
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
@@ -48,7 +44,7 @@ def _chunks(line: str) -> Column:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """``key`` and the columns ``m0``, ``m1``... of every line of eight characters or more.
+    """``key`` and ``bands`` of every line of eight characters or more.
 
     The shingles are those that lines are compared by.  Equal lines have equal
     ones, so their minima merge before the shuffle and each task sends a
@@ -59,74 +55,11 @@ def signatures(lines: DataFrame) -> DataFrame:
     shingles = chunks.select("key", "chunk", F.explode(
         F.sequence(F.lit(1), F.length("chunk") - (SHINGLE - 1))).alias("at"))
     hashed = shingles.select("key", F.hash(F.substring("chunk", F.col("at"), F.lit(SHINGLE))).alias("h"))
-    return hashed.groupBy("key").agg(*[
+    signed = hashed.groupBy("key").agg(*[
         F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks)])
-
-
-def shared_bands(signed: DataFrame) -> tuple[DataFrame, str]:
-    """``key`` and ``band`` of lines that share one, and their folder.
-
-    Each row also has the band's number of lines ``n`` and its ends ``low`` and ``high``.
-    """
-    bands = signed.select("key", F.explode(F.array(*[
+    return signed.select("key", F.array(*[
         F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
-        for band in range(BANDS)])).alias("band"))
-    company = (bands.groupBy("band")
-               .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
-               .where("n > 1"))
-    return write_scratch(bands.join(company, "band"), "line-bands")
-
-
-def first_pairs(shared: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of lines to compare first.
-
-    They are all pairs of a band, or, where it has more than ``CROWDED`` lines,
-    each line with both ends; ``rare_pairs`` has what these leave apart.
-    """
-    sets = (shared.where(F.col("n") <= CROWDED).groupBy("band")
-            .agg(F.sort_array(F.collect_list("key")).alias("keys")))
-    among = (sets.select("keys", F.posexplode("keys").alias("at", "a"))
-             .select("a", F.explode(F.expr("slice(keys, at + 2, size(keys))")).alias("b")))
-    ends = (shared.where(F.col("n") > CROWDED)
-            .select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
-            .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")))
-    return among.union(ends).distinct()
-
-
-def rare_pairs(sets: DataFrame, linked: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` that hold all similar lines of different components.
-
-    Two sets that are similar enough share one of their rarest shingles, if of
-    each set all but ``similarity`` of its size, and one more, are looked at.
-    ``at`` is a shingle's place from the rarest on: at the first one that two
-    lines share, what follows must suffice for the similarity.  Of the lines
-    with a shingle, those outside its most frequent component are joined with
-    all, so a phrase whose variants are connected already costs no pairs.
-    """
-    each = sets.select("key", F.explode("shingles").alias("shingle"))
-    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
-    ranked = counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
-    size = F.size("all")
-    # The small number keeps rounding from making the prefix too short.
-    prefix = F.slice("all", 1, (size - F.ceil(size * similarity - 1e-6) + 1).cast("int"))
-    rare = (ranked.select("key", size.alias("size"), F.posexplode(prefix).alias("at", "found"))
-            .select("key", "size", "at", "found.shingle")
-            .join(linked.withColumnRenamed("node", "key"), "key", "left")
-            .withColumn("component", F.coalesce("component", "key")))
-    rare, folder = write_scratch(rare, "rare-shingles")
-    mixed = (rare.groupBy("shingle", "component").count().groupBy("shingle")
-             .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("components"))
-             .where("components > 1").select("shingle", "main"))
-    apart = rare.join(mixed, "shingle")
-    a, b = apart.where("component != main").alias("a"), apart.alias("b")
-    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    needed = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
-                   & (F.col("a.component") != F.col("b.component")) & (left >= needed))
-    found = materialize(pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
-                        .distinct(), "rare-pairs")
-    discard(folder)
-    return found
+        for band in range(BANDS)]).alias("bands"))
 
 
 def _shingles(line: str) -> Column:
@@ -136,14 +69,10 @@ def _shingles(line: str) -> Column:
         lambda at: F.xxhash64(F.substring(chunk, at, F.lit(SHINGLE)))))))
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, similarity: float,
-           shingles: Callable[[str], Column] = _shingles) -> DataFrame:
-    """The pairs whose exact Jaccard similarity is high enough.
-
-    ``shingles`` makes the set of a line from the second column of ``texts``.
-    """
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose exact Jaccard similarity is high enough."""
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select(
-        "a", "b", shingles("left").alias("left"), shingles("right").alias("right"))
+        "a", "b", _shingles("left").alias("left"), _shingles("right").alias("right"))
     compared = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"),
                            (F.size("left") + F.size("right")).alias("total"))
     alike = F.col("shared") / (F.col("total") - F.col("shared")) >= similarity
@@ -153,24 +82,21 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float,
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` between lines whose exact Jaccard similarity is high enough.
 
-    They connect all similar lines that share a band; in crowded bands not
-    every such pair has a link of its own.
+    They connect all similar lines that share a band, but not every such pair
+    has a link of its own.
     """
-    shared, bands_folder = shared_bands(signatures(lines))
-    texts, texts_folder = write_scratch(
-        lines.select("key", "line").join(shared.select("key").distinct(), "key").dropDuplicates(["key"]),
-        "line-texts")
-    links = _alike(first_pairs(shared), texts, similarity)
-    crowded = shared.where(F.col("n") > CROWDED).select("key").distinct()
-    if not crowded.isEmpty():
-        # These lines are in many pairs, so their sets are made once.
-        sets, sets_folder = write_scratch(
-            texts.join(crowded, "key").select("key", _shingles("line").alias("shingles")), "line-shingles")
-        pairs = rare_pairs(sets, connected_components(links), similarity)
-        links = links.union(_alike(pairs, sets, similarity, F.col))
-        discard(sets_folder)
-    discard(bands_folder, texts_folder)
-    return links
+    signed = materialize(signatures(lines), "line-signatures")
+    texts: list[DataFrame] = []
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        if not texts:  # the first pairs have all lines that are ever compared
+            keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+            texts.append(materialize(
+                lines.select("key", "line").join(keys, "key").dropDuplicates(["key"]), "line-texts"))
+        return _alike(pairs, texts[0], similarity)
+
+    return similar_links(signed, verify, lambda keys: texts[0].join(keys, "key").select(
+        "key", _shingles("line").alias("shingles")), similarity)
 
 
 def deduplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

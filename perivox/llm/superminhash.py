@@ -11,6 +11,7 @@ sets of shingles, and the links are resolved to components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from perivox.llm.batches import bounded, texts
 from perivox.llm.candidates import similar_links
 from perivox.llm.components import connected_components
-from perivox.session import materialize
+from perivox.session import discard, materialize, write_scratch
 
 WORDS_PER_SHINGLE = 5
 # Percent of the shingles of two texts that both must have.
@@ -30,9 +31,9 @@ SIMILARITY = 80
 # 1 - (1 - 0.8 ** 4) ** 32, which leaves out one pair in twenty million.
 BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
-# The share of equal slots below which a pair is not read again: five standard
-# deviations under the similarity above.
-LEAST_AGREEMENT = 0.62
+# How far under the similarity the share of equal slots may be for a pair to be
+# read again: four standard deviations of a signature.
+LEAST_AGREEMENT = 0.8 - 4 * 0.03
 # Shingles that are ranked at a time.
 BLOCK = 4096
 
@@ -150,6 +151,13 @@ def _similar(pairs: DataFrame, representatives: DataFrame, similarity: int, word
     return both.select("a", "b", "left", "right").mapInArrow(work, "a long, b long")
 
 
+def _sets(words_per_shingle: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The set of shingles of every text, as an array."""
+    for batch in bounded(batches):
+        sets = [shingle_set(text, words_per_shingle).view(np.int64) for text in texts(batch.column(1))]
+        yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     words_per_shingle: int = WORDS_PER_SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """The component of near-duplicates that every document belongs to.
@@ -169,17 +177,28 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                            "distinct-signatures")
     firsts = filled.groupBy("key").agg(F.min("id").alias("first"), F.min(F.struct("id", "text_key")).alias("row"))
 
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn(
+        "text_key", F.xxhash64("text"))
+
+    def texts_of(keys: DataFrame) -> DataFrame:
+        """``key`` and the text of one document for each key."""
+        wanted = keys.join(firsts, "key")
+        return rows.join(wanted, rows["id"].eqNullSafe(F.col("row.id")) & (rows["text_key"] == F.col("row.text_key"))) \
+            .select("key", "text").dropDuplicates(["key"])
+
     def verify(pairs: DataFrame) -> DataFrame:
         promising = materialize(_promising(pairs, distinct, similarity), "promising-pairs")
-        wanted = promising.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(firsts, "key")
-        rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn(
-            "text_key", F.xxhash64("text"))
-        chosen = rows.join(wanted.select("key", "row"), rows["id"].eqNullSafe(F.col("row.id"))
-                           & (rows["text_key"] == F.col("row.text_key")))
-        representatives = materialize(chosen.select("key", "text").dropDuplicates(["key"]), "compared-texts")
-        return materialize(_similar(promising, representatives, similarity, words_per_shingle), "similar-texts")
-
-    linked = connected_components(similar_links(distinct.select("key", "bands"), verify))
+        keys = promising.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        chosen, folder = write_scratch(texts_of(keys), "compared-texts")
+        found = materialize(_similar(promising, chosen, similarity, words_per_shingle), "similar-texts")
+        discard(folder)
+        return found
+
+    def shingle_sets(keys: DataFrame) -> DataFrame:
+        return texts_of(keys).mapInArrow(partial(_sets, words_per_shingle), "key long, shingles array<long>")
+
+    linked = connected_components(similar_links(
+        distinct.select("key", "bands"), verify, shingle_sets, similarity / 100))
     members = firsts.select("key", "first").join(linked.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("component", F.coalesce("component", "key"))
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -9,9 +9,6 @@ import numpy as np
 import pytest
 
 from perivox.llm import superminhash
-from perivox.llm.candidates import similar_links
-from perivox.llm.components import connected_components
-from perivox.session import materialize
 
 SCHEMA = "doc_id long, text string, key string, component_id string, sketch string"
 
@@ -69,21 +66,18 @@ def test_signatures_estimate_the_similarity():
     assert np.std(agreement) < 0.9 * (7 / 9 * 2 / 9 / superminhash.SLOTS) ** 0.5
 
 
-def test_crowded_bands_are_split_and_lose_no_link(spark):
-    """Points on a line are similar up to a distance of 2; all share the first band."""
+def test_variants_of_one_text_are_all_connected(spark):
     draw = random.Random(3)
-    numbers = sorted(draw.sample(range(0, 4000), 900))
-    rows = [(n, [1, *[100 * width + (n + shift) // width for width in (40, 60, 90) for shift in (0, width // 2)]])
-            for n in numbers]
-    compared = []
-
-    def verify(pairs):
-        compared.append(pairs.count())
-        return materialize(pairs.where("b - a <= 2"), "near")
-
-    links = similar_links(spark.createDataFrame(rows, "key long, bands array<long>"), verify, crowded=8)
-    found = {r.node: r.component for r in connected_components(links).collect()}
-    near = [(a, b) for a, b in zip(numbers, numbers[1:]) if b - a <= 2]
-    assert near and all(found[a] == found[b] for a, b in near)
-    assert {(r.a, r.b) for r in links.collect() if r.b - r.a > 2} == set()
-    assert sum(compared) < 900 * 899 / 4
+    words = [f"w{n}" for n in range(2000)]
+    base, texts = words[:100], []
+    for _ in range(120):
+        own = draw.sample(words[100:], 14)
+        texts += [" ".join([*base, *own, end]) for end in "ab"]
+    sets = [shingles(text, 2) for text in texts]
+    links = [(a, b) for b in range(len(sets)) for a in range(b)
+             if 100 * len(sets[a] & sets[b]) >= 82 * len(sets[a] | sets[b])]
+    expected = components(range(len(texts)), links)
+    found = superminhash.near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words_per_shingle=2, similarity=82)
+    assert len(set(expected.values())) > 100
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
