@@ -43,20 +43,23 @@ def box_points(points: DataFrame, targets: DataFrame, grid: BoxGrid,
                model: LinearModel | None = None,
                components: int = EMBEDDING_COMPONENTS,
                keep_embedding: bool = True, closed: bool = False,
-               keep_bounds: bool = False, deduplicate: bool = True) -> DataFrame:
+               keep_bounds: bool = False, deduplicate: bool = True,
+               stored_components: int | None = None) -> DataFrame:
     """Embedding points of each box's target objects inside the snapped box.
 
     One row per (box_id, point_id): repeated point rows collapse, a point in
-    two boxes gives two rows.  Points without a valid ``components``-long
-    embedding are left out.  With a ``model`` the rows are scored in the same
+    two boxes gives two rows.  Points whose embedding is not exactly
+    ``stored_components`` long (by default ``components``) or has nulls are left
+    out; of the others the first ``components`` values are used.  With a ``model`` the rows are scored in the same
     stage (``{class}_posterior``, ``pred_label``); ``keep_bounds`` adds the
     snapped bounds of the box as ``b_{axis}_{min,max}``.  With
     ``deduplicate=False`` repeated rows are kept, for a consumer that
     collapses them itself.
     """
     cols = ["point_id", "root_id", "x", "y", "z", "embedding"]
-    pts = (points.select(*cols).withColumn("embedding", F.slice("embedding", 1, components))
-           .where(valid_embedding("embedding", components)))
+    pts = points.select(*cols).where(valid_embedding("embedding", stored_components or components))
+    if stored_components not in (None, components):
+        pts = pts.withColumn("embedding", F.slice("embedding", 1, components))
     tagged = _tag_boxes(pts, grid, closed, keep_bounds)
     wanted = targets.select("box_id", "root_id")
     if deduplicate:
