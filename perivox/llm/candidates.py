@@ -24,27 +24,25 @@ CROWDED = 32
 DRAWN = 6
 
 
-def _apart(rows: DataFrame) -> DataFrame:
-    """``rows`` of ``band``, ``key`` and ``component`` whose band holds several components.
+def _drawn(crowded: DataFrame) -> DataFrame:
+    """``key`` and ``other``: every key of a band with a few that are drawn from it.
 
-    ``n`` is the number of keys in the band and ``drawn`` some of them, chosen
-    by the lowest key under different masks.
+    Those are the lowest under different masks, so that no band is gathered.
     """
     masks = [random.Random(k).getrandbits(63) for k in range(DRAWN)]
-    bands = rows.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-        *[F.min(F.col("key").bitwiseXOR(F.lit(mask))).alias(f"k{k}") for k, mask in enumerate(masks)])
+    lowest = crowded.groupBy("band").agg(*[
+        F.min(F.col("key").bitwiseXOR(F.lit(mask))).alias(f"k{k}") for k, mask in enumerate(masks)])
     drawn = F.array(*[F.col(f"k{k}").bitwiseXOR(F.lit(mask)) for k, mask in enumerate(masks)])
-    return rows.join(bands.where("low < high").select("band", "n", drawn.alias("drawn")), "band")
+    return crowded.join(lowest.select("band", drawn.alias("drawn")), "band").select(
+        "key", F.explode("drawn").alias("other")).where("key != other")
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` to compare first, from rows of ``_apart``."""
-    sets = rows.where(F.col("n") <= CROWDED).groupBy("band").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+def _pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` to compare first; ``n`` is the number of keys in a band."""
+    sets = shared.where(F.col("n") <= CROWDED).groupBy("band").agg(F.sort_array(F.collect_list("key")).alias("keys"))
     among = (sets.select("keys", F.posexplode("keys").alias("at", "key"))
              .select("key", F.explode(F.expr("slice(keys, at + 2, size(keys))")).alias("other")))
-    drawn = rows.where(F.col("n") > CROWDED).select("key", F.explode("drawn").alias("other")).where("key != other")
-    return among.union(drawn).select(
+    return among.union(_drawn(shared.where(F.col("n") > CROWDED))).select(
         F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
 
 
@@ -84,6 +82,32 @@ def rare_pairs(sets: DataFrame, linked: DataFrame, similarity: float) -> DataFra
     return found
 
 
+def _search(signed: DataFrame, verify: Callable[[DataFrame], DataFrame],
+            shingle_sets: Callable[[DataFrame], DataFrame],
+            similarity: float) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """The links of the first comparisons, the components they give and the links between these.
+
+    The latter two are there only if a band is crowded.
+    """
+    bands = signed.select("key", F.explode("bands").alias("band"))
+    company = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared, folder = write_scratch(bands.join(company, "band"), "bands")
+    links = verify(_pairs(shared))
+    crowded, linked, rest = shared.where(F.col("n") > CROWDED), None, None
+    if not crowded.isEmpty():
+        linked = materialize(connected_components(links), "connected")
+        labelled = crowded.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn(
+            "component", F.coalesce("component", "key"))
+        apart = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high"))
+        sets, sets_folder = write_scratch(
+            shingle_sets(labelled.join(apart, "band").select("key").distinct()), "shingle-sets")
+        rest = verify(rare_pairs(sets, linked, similarity))
+        discard(sets_folder)
+    discard(folder)
+    return links, linked, rest
+
+
 def similar_links(signed: DataFrame, verify: Callable[[DataFrame], DataFrame],
                   shingle_sets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar items which share a band.
@@ -96,17 +120,14 @@ def similar_links(signed: DataFrame, verify: Callable[[DataFrame], DataFrame],
     ``shingle_sets`` gives the sets ``shingles`` for a table of keys: those in
     crowded bands that the first comparisons leave in several components.
     """
-    bands = signed.select("key", F.col("key").alias("component"), F.explode("bands").alias("band"))
-    rows, folder = write_scratch(_apart(bands), "bands")
-    links = verify(_pairs(rows))
-    crowded = rows.where(F.col("n") > CROWDED).select("band", "key")
-    if not crowded.isEmpty():
-        linked = materialize(connected_components(links), "connected")
-        labelled = crowded.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn(
-            "component", F.coalesce("component", "key"))
-        sets, sets_folder = write_scratch(
-            shingle_sets(_apart(labelled).select("key").distinct()), "shingle-sets")
-        links = links.union(verify(rare_pairs(sets, linked, similarity)))
-        discard(sets_folder)
-    discard(folder)
-    return links
+    links, _, rest = _search(signed, verify, shingle_sets, similarity)
+    return links if rest is None else links.union(rest)
+
+
+def similar_components(signed: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                       shingle_sets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """``node`` and ``component`` of all items that ``similar_links`` connects with another."""
+    links, linked, rest = _search(signed, verify, shingle_sets, similarity)
+    if rest is not None:  # a link to its component stands for all that an item has so far
+        links = linked.toDF("a", "b").union(rest)
+    return connected_components(links)

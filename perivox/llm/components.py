@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     combined before their shuffle, and no step gathers a node's neighbours.
     """
     steps: list[DataFrame] = []
-    pairs = links.select(_mix(F.col("a")).alias("a"), _mix(F.col("b")).alias("b")).where("a != b")
-    pairs, old = write_scratch(pairs.distinct(), "links")
+    a, b = _mix(F.least("a", "b")), _mix(F.greatest("a", "b"))
+    pairs, old = write_scratch(links.where("a != b").select(a.alias("a"), b.alias("b")).distinct(), "links")
     while not pairs.isEmpty():
         both = pairs.union(pairs.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("b")).select(

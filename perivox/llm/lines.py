@@ -85,7 +85,6 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     They connect all similar lines that share a band, but not every such pair
     has a link of its own.
     """
-    signed = materialize(signatures(lines), "line-signatures")
     texts: list[DataFrame] = []
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                 lines.select("key", "line").join(keys, "key").dropDuplicates(["key"]), "line-texts"))
         return _alike(pairs, texts[0], similarity)
 
-    return similar_links(signed, verify, lambda keys: texts[0].join(keys, "key").select(
+    return similar_links(signatures(lines), verify, lambda keys: texts[0].join(keys, "key").select(
         "key", _shingles("line").alias("shingles")), similarity)
 
 

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perivox.llm.batches import bounded, texts
-from perivox.llm.candidates import similar_links
-from perivox.llm.components import connected_components
+from perivox.llm.candidates import similar_components
 from perivox.session import discard, materialize, write_scratch
 
 WORDS_PER_SHINGLE = 5
@@ -197,8 +196,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     def shingle_sets(keys: DataFrame) -> DataFrame:
         return texts_of(keys).mapInArrow(partial(_sets, words_per_shingle), "key long, shingles array<long>")
 
-    linked = connected_components(similar_links(
-        distinct.select("key", "bands"), verify, shingle_sets, similarity / 100))
+    linked = similar_components(distinct.select("key", "bands"), verify, shingle_sets, similarity / 100)
     members = firsts.select("key", "first").join(linked.withColumnRenamed("node", "key"), "key", "left") \
         .withColumn("component", F.coalesce("component", "key"))
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
