@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perivox.config import SOURCE_VERSION, TARGET_VERSION
+from perivox.operators.nearest import nearest
+from perivox.session import materialize
 
 # More distinct versions than this means the lineage table is not a version
 # history; the traversal needs at most one step per version.
@@ -120,3 +122,35 @@ def remap_points(points: DataFrame, mapping: DataFrame) -> DataFrame:
                 .where(F.col("root_id").isNotNull())
                 .select(*points.columns))
     return remapped.unionByName(without)
+
+
+def settle_points(points: DataFrame, mapping: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each point's old object id brought to one current object.
+
+    Unlike :func:`remap_point_roots`, a point of a split object goes to a
+    single descendant: the one that owns the chunk nearest to the point, ties
+    to the lowest chunk id.  It is NULL without descendants, and for a split
+    object if the point has no position or no descendant has a located chunk.
+    """
+    descendants = mapping.groupBy("source_root_id").agg(
+        F.count("mapped_root_id").alias("known"), F.min("mapped_root_id").alias("only"))
+    sources = (points.where(F.col("source_root_id").isNotNull()).dropDuplicates(["point_id"])
+               .select("point_id", "source_root_id", "x", "y", "z")
+               .join(descendants, "source_root_id", "left")
+               .withColumns({"n_descendants": F.coalesce("known", F.lit(1)).cast("long"),
+                             "only": F.when(F.col("known").isNull(), F.col("source_root_id"))
+                             .otherwise(F.col("only"))}))
+    sources = materialize(sources, "point-descendants")
+    split = descendants.where(F.col("known") > 1).select("source_root_id")
+    owned = (mapping.join(split, "source_root_id", "left_semi")
+             .join(chunks.select(F.col("root_id").alias("mapped_root_id"), "level2_id", "x", "y", "z"),
+                   "mapped_root_id"))
+    # Old objects are the groups of the search, so a point is not copied to every descendant.
+    found = nearest(sources.where(F.col("n_descendants") > 1).select(
+        "point_id", "source_root_id", "n_descendants", "x", "y", "z"),
+        owned, "point_id", "level2_id", keys=["source_root_id"])
+    owners = chunks.select("level2_id", F.col("root_id").alias("settled_root_id")).dropDuplicates(["level2_id"])
+    columns = ["point_id", "source_root_id", "n_descendants", "settled_root_id"]
+    return (found.join(owners, "level2_id", "left").select(*columns)
+            .unionByName(sources.where(F.col("n_descendants") <= 1)
+                         .withColumnRenamed("only", "settled_root_id").select(*columns)))

@@ -29,6 +29,12 @@ def lineage_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     return L.lineage_consistency(t.points, _mapping(t))
 
 
+def settle_point_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each point's version-943 object id brought to the one current object nearest to it."""
+    t = Tables(spark, folder)
+    return L.settle_points(t.points, _mapping(t), t.chunks)
+
+
 RESOLVE_LINEAGE_CHAINS_SQL = """
 WITH RECURSIVE edges AS (
   SELECT DISTINCT source_root_id, source_version, root_id, version FROM lineage
@@ -64,3 +70,21 @@ SELECT p.point_id, p.source_root_id, p.root_id, count(m.mapped_root_id) AS n_des
 FROM pts p LEFT JOIN mapped m ON m.point_id = p.point_id
 GROUP BY p.point_id, p.source_root_id, p.root_id
 HAVING NOT coalesce(bool_or(m.mapped_root_id = p.root_id), false)"""
+
+
+SETTLE_POINT_OBJECTS_SQL = "WITH " + _POINT_MAPPING_CTE + """,
+counted AS (
+  SELECT p.point_id, p.source_root_id, count(m.mapped_root_id) AS n_descendants,
+         min(m.mapped_root_id) AS only_root_id
+  FROM pts p LEFT JOIN mapped m USING (point_id) GROUP BY p.point_id, p.source_root_id),
+places AS (SELECT DISTINCT ON (point_id) point_id, x, y, z FROM points),
+closest AS (
+  SELECT DISTINCT ON (c.point_id) c.point_id, k.root_id
+  FROM counted c JOIN mapped m USING (point_id) JOIN places p USING (point_id)
+  JOIN chunks k ON k.root_id = m.mapped_root_id
+  WHERE n_descendants > 1 AND p.x + p.y + p.z IS NOT NULL AND k.x + k.y + k.z IS NOT NULL
+  ORDER BY c.point_id, (p.x - k.x) * (p.x - k.x) + (p.y - k.y) * (p.y - k.y) + (p.z - k.z) * (p.z - k.z),
+           k.level2_id)
+SELECT point_id, source_root_id, n_descendants,
+       CASE WHEN n_descendants > 1 THEN root_id ELSE only_root_id END AS settled_root_id
+FROM counted LEFT JOIN closest USING (point_id)"""

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.plans.reports import BOX_RUN_SUMMARY_SQL
 from perivox.session import scratch_path
 from perivox.sources.tables import Tables
 from perivox.streaming import requests as RS
@@ -98,3 +99,17 @@ def extract_incremental(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "incremental")
     run_incremental(spark, t, _requests_path(folder), f"{base}/out", f"{base}/state")
     return read_results(spark, f"{base}/out", CHUNK_FEATURES, classes=LinearModel.from_table(t.model).classes)
+
+
+def process_request_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per request for a known box, with the counts of the box that it had extracted."""
+    from perivox.streaming.incremental import process_requests
+
+    out, state = _stream_paths(spark, "request-queue")
+    return process_requests(spark, Tables(spark, folder), _requests_path(folder), out, state)
+
+
+PROCESS_REQUEST_QUEUE_SQL = """
+SELECT r.request_id, r.box_id, s.n_targets, s.n_found_roots, s.n_points, s.n_chunks, s.n_labelled_chunks
+FROM (SELECT DISTINCT request_id, box_id FROM requests) r
+JOIN (""" + BOX_RUN_SUMMARY_SQL + """) s ON s.box_id = r.box_id"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from perivox.plans.extraction import FeatureExtraction
 from perivox.sources.results import CHUNK_FEATURES, POINT_FEATURES, read_results
 from perivox.sources.tables import REQUESTS_SCHEMA, Tables
-from perivox.streaming.incremental import run_incremental
+from perivox.streaming.incremental import process_requests, run_incremental
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -54,3 +54,33 @@ def test_boxes_together_equal_boxes_alone(spark):
                                   tables.points, tables.chunks, tables.model).chunk_features
         assert_same_rows(alone.toPandas(), together.where(F.col("box_id") == box).toPandas(),
                          ["box_id", "level2_id"], rel=1e-12)
+
+
+def test_each_request_is_processed_once(spark, monkeypatch):
+    from perivox.streaming import incremental
+
+    extracted = []
+    extract = incremental.extract_requested_boxes
+
+    def recorded(tables, requests, path):
+        extracted.append(sorted(r.request_id for r in requests.collect()))
+        return extract(tables, requests, path)
+
+    monkeypatch.setattr(incremental, "extract_requested_boxes", recorded)
+    tables = Tables(spark, data_dir("sf0.001"))
+    first, second = [r.box_id for r in tables.targets.select("box_id").distinct().join(
+        tables.boxes, "box_id", "left_semi").orderBy("box_id").limit(2).collect()]
+    base = tempfile.mkdtemp(prefix="perivox-requests-")
+    src, out, state = (os.path.join(base, d) for d in ("in", "out", "state"))
+    _requests(spark, [(1, first), (1, first), (2, second), (3, -5)], src, 0)
+    assert process_requests(spark, tables, src + "/*", out, state).count() == 2
+    once = read_results(spark, out, POINT_FEATURES).count()
+    # After a restart: only copies, then a new request for a finished box.
+    _requests(spark, [(2, second), (1, first)], src, 1)
+    assert process_requests(spark, tables, src + "/*", out, state).count() == 2
+    _requests(spark, [(1, first), (4, first)], src, 2)
+    log = process_requests(spark, tables, src + "/*", out, state).collect()
+    assert extracted == [[1, 2], [4]]
+    assert sorted((r.request_id, r.box_id) for r in log) == [(1, first), (2, second), (4, first)]
+    assert len({tuple(r)[2:] for r in log if r.box_id == first}) == 1
+    assert read_results(spark, out, POINT_FEATURES).count() == once
