@@ -36,6 +36,11 @@ PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 # Words whose tokens a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
+# A longer word is encoded in pieces of this many bytes, which are then joined.
+LONG_WORD, PIECE = 1000, 50
+# Bytes that one recursive query contracts; it holds the rows of all its steps.
+QUERY_BYTES = 200_000
+
 # One step per level of recursion: rows of words with a pair left are joined
 # with the merge table.  ``place`` counts from the last row that starts no
 # lowest pair: in a run such as "aaaa" odd places take the row after them in,
@@ -79,6 +84,7 @@ class Vocabulary:
         merges = [(ranks[token[:k]], ranks[token[k:]], rank) for token, rank in ranks.items()
                   for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
         self.split = regex.compile(pattern).findall
+        self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.byte_ranks = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.tables = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self._load("merges", pa.table(dict(zip(
@@ -98,19 +104,61 @@ class Vocabulary:
         self.flat = np.zeros(0, np.int32)
         self.lengths = np.zeros(0, np.int64)
 
+    def contract(self, words: list[bytes]) -> list[np.ndarray]:
+        """The tokens of every word, by the recursive query."""
+        found, sizes = [], np.array([len(word) for word in words], np.int64)
+        query = (np.cumsum(sizes) - sizes) // QUERY_BYTES
+        for start, end in zip(starts := np.flatnonzero(np.diff(query, prepend=-1)), [*starts[1:], len(words)]):
+            word = np.repeat(np.arange(end - start, dtype=np.int32), sizes[start:end])
+            self._load("symbols", pa.table({
+                "word": word, "pos": np.arange(len(word), dtype=np.int32),
+                "token": self.byte_ranks[np.frombuffer(b"".join(words[start:end]), np.uint8)]}))
+            rows = self.tables.sql(CONTRACT).to_arrow_table()
+            counts = np.bincount(rows["word"].to_numpy(), minlength=end - start)
+            found += np.split(rows["token"].to_numpy(), np.cumsum(counts)[:-1])
+        return found
+
+    def contract_long(self, word: bytes) -> np.ndarray:
+        """The tokens of one long word: its pieces are encoded apart and joined two by two."""
+        parts = self.contract([word[i:i + PIECE] for i in range(0, len(word), PIECE)])
+        while len(parts) > 1:
+            rest = parts[len(parts) // 2 * 2:]
+            parts = self._join(parts[:len(parts) // 2 * 2:2], parts[1::2]) + rest
+        return parts[0]
+
+    def _join(self, lefts: list[np.ndarray], rights: list[np.ndarray]) -> list[np.ndarray]:
+        """The tokens of each left word followed by its right one.
+
+        Tokens are a word's encoding exactly if every two neighbours, encoded
+        together, stay as they are.  So only a stretch around the joint is
+        encoded again, and widened until this holds at both its ends.
+        """
+        joined: list = [None] * len(lefts)
+        unfinished, width = list(range(len(lefts))), 1
+        text = lambda tokens: b"".join(map(self.bytes_of.__getitem__, tokens.tolist()))
+        while unfinished:
+            middles = self.contract([text(np.concatenate([lefts[i][-width:], rights[i][:width]]))
+                                     for i in unfinished])
+            seams = [(i, pair) for i, middle in zip(unfinished, middles) for pair in (
+                np.append(lefts[i][-width - 1:-width], middle[0]), np.append(middle[-1], rights[i][width:width + 1]))
+                if len(pair) == 2]
+            broken = {i for (i, pair), again in zip(seams, self.contract([text(pair) for _, pair in seams]))
+                      if not np.array_equal(pair, again)}
+            for i, middle in zip(unfinished, middles):
+                if i not in broken:
+                    joined[i] = np.concatenate([lefts[i][:-width], middle, rights[i][width:]])
+            unfinished, width = sorted(broken), 4 * width
+        return joined
+
     def learn(self, words: list[str]) -> None:
         """Encode new words and remember their tokens."""
         encoded = [word.encode() for word in words]
-        sizes = np.array([len(word) for word in encoded])
-        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-        self._load("symbols", pa.table({
-            "word": word, "pos": np.arange(len(word), dtype=np.int32),
-            "token": self.byte_ranks[np.frombuffer(b"".join(encoded), np.uint8)]}))
-        rows = self.tables.sql(CONTRACT).to_arrow_table()
+        tokens = self.contract([word if len(word) <= LONG_WORD else b"" for word in encoded])
+        tokens = [self.contract_long(word) if len(word) > LONG_WORD else found
+                  for word, found in zip(encoded, tokens)]
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.flat = np.concatenate([self.flat, rows["token"].to_numpy()])
-        self.lengths = np.concatenate([self.lengths, np.bincount(rows["word"].to_numpy(),
-                                                                 minlength=len(words))])
+        self.flat = np.concatenate([self.flat, *tokens])
+        self.lengths = np.concatenate([self.lengths, [len(found) for found in tokens]]).astype(np.int64)
 
     def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and where each text ends in it."""

@@ -3,7 +3,8 @@
 A page is a sequence of text segments and tags.  Words score positive and
 tags negative, with weights counted on pages that mark their article; one
 scan finds the run with the highest sum.  Elements that hold no article text
-by their name or class (menus, adverts, forms, comments) are left out of it.
+by their name or class (menus, adverts, forms, comments) are left out of it
+and cost nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>[^>]*)(?:>|\Z)", re.IGNORECASE | re.DOTALL)
+    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)"
+    r"(?P<rest>(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,6 +40,14 @@ NOT_ARTICLE_NAMES = frozenset(
     "navbar navigation newsletter notice notices popup promo promoted related replies search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
+# Names with one of these words say how a page is built, as in "no-sidebar".
+STATES = frozenset("active closed disabled enabled has no off on open with without".split())
+# Elements that stay whatever they are called, and starts that end an open paragraph.
+ALWAYS_KEPT = frozenset("html body main".split())
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr li main menu nav ol p pre section table ul".split())
+
 # Pages from which the weights are counted.
 SAMPLE_PAGES = 2000
 WORD = "word"
@@ -48,62 +58,120 @@ LEAST_COST, UNSEEN_COST = 0.05, 1.0
 MOST_WORDS = 1.0
 
 
-def _left_out(name: str, attributes: str, in_article: bool) -> bool:
-    if name in NOT_ARTICLE or name == "header" and not in_article:
-        return True
-    names = " ".join("".join(found) for found in NAMED.findall(attributes)).lower()
-    return not NOT_ARTICLE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+def _named_left_out(attributes: str) -> bool:
+    names = " ".join("".join(found) for found in NAMED.findall(attributes)).lower().split()
+    words = (set(re.split("[_-]+", name)) for name in names)
+    return any(found & NOT_ARTICLE_NAMES and not found & STATES for found in words)
+
+
+class Element:
+    """An open element: whether it is left out, by itself or with its parent, and its place in HTML's rules."""
+
+    __slots__ = ("name", "parent", "hidden", "named", "article", "paragraph", "item")
+
+    def __init__(self, name: str, attributes: str, parent: Element | None, depth: int) -> None:
+        self.name, self.parent = name, parent
+        self.article = bool(parent and parent.article) or name in ("article", "main")
+        # Left out for good, or only if it turns out not to hold the article.
+        self.hidden = name in NOT_ARTICLE and name != "form"
+        self.named = name not in ALWAYS_KEPT and (
+            name == "form" or name == "header" and not self.article or _named_left_out(attributes))
+        # How deep the paragraph and the list item lie that the next one closes.
+        through = parent if name in INLINE or name == "p" else None
+        self.paragraph = depth if name == "p" else through.paragraph if through else 0
+        self.item = depth if name == "li" else through.item if through else 0
+
+
+def _keep_around(article: Element) -> bool:
+    """Keep everything that holds ``article``, unless that lies in a part that is left out for good."""
+    around, element = [], article
+    while element:
+        if element.hidden or element is article and element.named:
+            return False
+        around.append(element)
+        element = element.parent
+    for element in around:
+        element.named = False
+    return True
 
 
 def segments(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Tags and texts in page order: (tag name or "", text, left out, in the article).
 
     An end tag closes what was left open inside its element; one without a
-    start is ignored.
+    start is ignored.  Paragraphs and list items end where HTML ends them.
+    What holds the page's first article is never left out by its name.
     """
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    root = Element("", "", None, 0)
+    stack, opened, found = [root], Counter(), False
+    events: list[tuple[str, str, Element, bool]] = []
+
+    def close(depth: int) -> None:
+        for element in stack[depth:]:
+            opened[element.name] -= 1
+        del stack[depth:]
+
     at = 0
     for tag in MARKUP.finditer(page):
-        _, out, article = stack[-1]
+        top = stack[-1]
         if tag.start() > at:
-            yield "", page[at:tag.start()], out, article
+            events.append(("", page[at:tag.start()], top, top.article))
         at = tag.end()
         if not (name := (tag["name"] or "").lower()):
             continue
+        element = top
         if tag["close"]:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), None)
-            if depth:
-                del stack[depth:]
-        elif name not in VOID:
-            if name in ("p", "li") and stack[-1][0] == name:
-                stack.pop()
-            article = stack[-1][2] or name in ("article", "main")
-            stack.append((name, stack[-1][1] or _left_out(name, tag["rest"], article), article))
-        yield name, "", out, article
+            if opened[name]:
+                depth = len(stack) - 1
+                while stack[depth].name != name:
+                    depth -= 1
+                close(depth)
+        else:
+            if name == "li" and top.item:
+                close(top.item)
+            if name in ENDS_PARAGRAPH and stack[-1].paragraph:
+                close(stack[-1].paragraph)
+            element = stack[-1]
+            if name not in VOID:
+                element = Element(name, tag["rest"], stack[-1], len(stack))
+                stack.append(element)
+                opened[name] += 1
+                if name in ("article", "main") and not found:
+                    found = _keep_around(element)
+        events.append((name, "", element, top.article))
     if at < len(page):
-        yield "", page[at:], stack[-1][1], stack[-1][2]
+        events.append(("", page[at:], stack[-1], stack[-1].article))
+    for name, text, element, article in events:
+        # A parent's events come before its children's, so its flag is final here.
+        element.hidden = element.hidden or element.named or bool(element.parent and element.parent.hidden)
+        yield name, text, element.hidden, article
+
+
+def best_run(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the run with the highest positive sum, the first of equals; (0, 0) without one."""
+    best, total, start, region = 0.0, 0.0, 0, (0, 0)
+    for i, score in enumerate(scores, 1):
+        total += score
+        if total <= 0:
+            total, start = 0.0, i
+        elif total > best:
+            best, region = total, (start, i)
+    return region
 
 
 def best_text(page: str, weights: dict[str, float]) -> str:
     """The text of the run with the highest sum; blocks are joined by line breaks."""
     parts: list[str | None] = []
-    best, total, start, region = 0.0, 0.0, 0, (0, 0)
+    scores: list[float] = []
     for name, text, out, _ in segments(page):
         if name:
-            total += weights.get(name, -UNSEEN_COST)
-            if name not in INLINE:
-                parts.append(None)
-            elif name == "br":
-                parts.append(" ")
+            parts.append(None if name not in INLINE else " " if name == "br" else "")
+            scores.append(0.0 if out else weights.get(name, -UNSEEN_COST))
         elif not out:
             parts.append(text)
-            total += weights[WORD] * len(text.split())
-        if total <= 0:
-            total, start = 0.0, len(parts)
-        elif total > best:
-            best, region = total, (start, len(parts))
+            scores.append(weights[WORD] * len(text.split()))
     blocks = [[]]
-    for part in parts[slice(*region)]:
+    for part in parts[slice(*best_run(scores))]:
         if part is None:
             blocks.append([])
         else:

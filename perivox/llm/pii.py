@@ -94,6 +94,9 @@ CANDIDATES = (
     ("phone", re.compile(r"(?<![0-9+])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])")),
     ("secret", re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+")),
 )
+# Hosts and mailboxes with letters beyond ASCII, of scripts that put spaces between words.
+WIDE_HOST = re.compile(r"@(?:[^\W_\u0E00-\U0010FFFF]|-)+(?:\.(?:[^\W_\u0E00-\U0010FFFF]|-)+)+")
+LONGEST_MAILBOX = 64
 CONTEXTS = (
     re.compile(r"call|tel|phone|fax|mobil|llam|appel|ruf", re.IGNORECASE),
     re.compile(r"mail|write|contact|schreib|escrib|écri", re.IGNORECASE),
@@ -118,10 +121,21 @@ def features(text: str, span: Span) -> list[float]:
         *(bool(context.search(before)) for context in CONTEXTS))]
 
 
+def _wide_emails(text: str) -> Iterator[Span]:
+    """Mail addresses that hold a letter beyond ASCII."""
+    for host in WIDE_HOST.finditer(text):
+        start = host.start()
+        while start > max(0, host.start() - LONGEST_MAILBOX) and (
+                (c := text[start - 1]) in LOCAL_CHARACTERS or c < "\u0E00" and c.isalpha()):
+            start -= 1
+        if start < host.start() and not text[start:host.end()].isascii():
+            yield Span(start, "email", host.end())
+
+
 def candidates(text: str) -> list[Span]:
     """Everything that the generous patterns propose; spans may overlap."""
     return [Span(m.start(), kind, m.end()) for kind, pattern in CANDIDATES
-            for m in pattern.finditer(text)]
+            for m in pattern.finditer(text)] + list(_wide_emails(text))
 
 
 class Trees(NamedTuple):
@@ -162,6 +176,8 @@ def example(rng: random.Random) -> tuple[str, Span | None]:
         ("email", "write to ", f"{word()} [at] {word()}.com"),
         ("email", "mail ", f"{word()}.{word()}(at){word()}.{word()}.org"),
         ("ip", "from host ", f"{code('0123456789abcdef')[:4]}:{code('0123456789abcdef')[:3]}::{number(1)}"),
+        ("email", "write to ", f"{word()}{rng.choice('éóüñçлж')}{word()}@{word()}.com"),
+        ("email", "", f"{word()}@{word()}{rng.choice('éóüñçлж')}{word()}.{word()}.org"),
         ("ip", "login from ", f"fe80::{':'.join(code('0123456789abcdef')[:4] for _ in range(rng.randint(1, 4)))}"),
         ("phone", "appelez le ", "0" + number(1) + "".join(gap + number(2) for _ in range(4))),
         ("phone", "llame al ", f"6{number(2)}" + "".join(gap + number(2) for _ in range(3))),
@@ -252,14 +268,21 @@ def train(spark: SparkSession, examples: int = 3000, rounds: int = 12, depth: in
 
 
 def _added(text: str, base: list[Span], proposed: list[tuple[Span, float]]) -> list[Span]:
-    """Base spans and, best first, the proposed ones that overlap none before them."""
+    """Base spans and, best first, the proposed ones that cut into none before them.
+
+    A proposed span may hold whole base spans and more, such as an address of
+    which the strict pattern only knows a part.
+    """
     if not proposed:
         return base
-    spans, taken = list(base), bytearray(len(text))
+    spans, taken, inside = list(base), bytearray(len(text)), bytearray(len(text) + 1)
     for span in base:
-        taken[span.start:span.end] = b"\1" * (span.end - span.start)
+        # Places from which a cut would go through a base span.
+        inside[span.start + 1:span.end] = b"\1" * (span.end - span.start - 1)
+    whole = {(span.start, span.end) for span in base}
     for span, _ in sorted(proposed, key=lambda x: (-x[1], _order(x[0]))):
-        if not any(taken[span.start:span.end]):
+        if not (any(taken[span.start:span.end]) or inside[span.start] or inside[span.end]
+                or (span.start, span.end) in whole):
             spans.append(span)
             taken[span.start:span.end] = b"\1" * (span.end - span.start)
     return sorted(spans, key=_order)

@@ -6,6 +6,7 @@ to nobody.
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -260,6 +261,46 @@ def test_personal_data_in_other_common_forms(spark):
     assert found == [[]]
 
 
+def test_addresses_that_the_strict_patterns_know_in_part(spark):
+    # All values are made up for the test.
+    trees = pii.train(spark)
+    for text, masked in (("write to josé@example.com today", "write to <EMAIL> today"),
+                         ("write to lópez@example.com today", "write to <EMAIL> today"),
+                         ("write to info@münchen.de today", "write to <EMAIL> today"),
+                         ("请联系abc@example.com谢谢", "请联系<EMAIL>谢谢")):
+        _, (spans,) = pii.judge([text], trees)
+        assert pii.mask(text, spans) == masked
+    text = "appelez le 01.42.68.53.00 demain"
+    (base,), (spans,) = pii.judge([text], trees)
+    assert set(base) < set(spans) and "00" not in pii.mask(text, spans)
+
+
+def test_strict_patterns_on_random_texts():
+    mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    draw = random.Random(8)
+    for _ in range(3000):
+        text = "".join(draw.choices("ab@@..-+é 1", k=draw.randint(0, 40)))
+        numbers = "".join(draw.choices("0129....5 ", k=40))
+        assert [(s.start, s.end) for s in pii.base_spans(text) if s.kind == "email"] == [
+            m.span() for m in mail.finditer(text)]
+        assert [(s.start, s.end) for s in pii.base_spans(numbers) if s.kind == "ip"] == [
+            m.span() for m in address.finditer(numbers) if all(int(part) <= 255 for part in m[0].split("."))]
+
+
+def test_very_long_words_equal_the_reference_encoder():
+    draw = random.Random(6)
+    vocabulary = bpe.Vocabulary(open(RANKS, "rb").read(), bpe.PATTERN)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in
+             (line.split() for line in open(RANKS, "rb").read().splitlines())}
+    other = tiktoken.Encoding("other", pat_str=bpe.PATTERN.replace("++", "+"), mergeable_ranks=ranks, special_tokens={})
+    words = ["".join(draw.choices("ACGT", k=60_000)), "a" * 50_001, "-=" * 9_000 + "-", "".join(
+        draw.choices("etaoinshrdlué", k=30_000)), "日本語" * 4_000]
+    ids, ends = vocabulary.encode(words)
+    for word, found in zip(words, np.split(ids, ends[:-1])):
+        assert found.tolist() == other.encode_ordinary(word)
+
+
 def test_documents_without_an_id_stay_unless_they_are_copies(spark):
     text, other = "a walk along the river in the early morning", "prices of wheat fell for the third month"
     for null_text, kept in ((other, {None, 1}), (text, {1})):

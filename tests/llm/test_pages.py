@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
+import time
 
 from perivox.llm import main_text, warc
 
@@ -61,3 +63,45 @@ def test_weights_are_counted_on_pages_from_the_whole_table(spark):
     first, other = "<article><p>one two</p></article>", "<article><h2>one</h2><p>two</p></article>"
     pages = table(spark, [(n, None, first if n < 100 else other) for n in range(200)]).coalesce(1)
     assert "h2" in main_text.fit_weights(pages, sample_pages=20)
+
+
+WEIGHTS = {main_text.WORD: 1.0} | dict.fromkeys("p div a li ul b aside h2 article body".split(), -0.5)
+STORY = "the river rose again after a week of rain"
+
+
+def test_names_that_state_how_a_page_is_built_keep_its_text():
+    for page in (f'<body class="single no-sidebar"><p>{STORY}</p></body>',
+                 f'<body><div class="post comments-open"><p>{STORY}</p></div></body>',
+                 f'<form id="form"><div class="ad-free widget"><article><p>{STORY}</p></article></div></form>'):
+        assert main_text.best_text(page, WEIGHTS) == STORY
+    comments = '<div id="comments"><article class="comment-body"><p>I disagree with all this</p></article></div>'
+    for page in (f"<div><p>{STORY}</p>{comments}</div>", f"<article><p>{STORY}</p></article>{comments}",
+                 f"<div class='cookie-notice'>We use cookies</div><p>{STORY}</p>"):
+        assert main_text.best_text(page, WEIGHTS) == STORY
+
+
+def test_parts_that_are_left_out_cost_nothing():
+    aside = "<aside>" + "<a href='/x'>More</a>" * 200 + "</aside>"
+    assert main_text.best_text(f"<p>{STORY}</p>{aside}<p>{STORY}</p>", WEIGHTS) == f"{STORY}\n{STORY}"
+
+
+def test_quoted_values_and_open_paragraphs():
+    page = f'<p>{STORY} <a title="x > y" href="u">here</a><p class="notice">n<h2>Rain</h2><p>{STORY}'
+    assert main_text.best_text(page, WEIGHTS) == f"{STORY} here\nRain\n{STORY}"
+    items = f"<ul><li class=ad><p>Buy<li>{STORY}</ul>"
+    assert main_text.best_text(items, WEIGHTS) == STORY
+
+
+def test_unmatched_tags_take_linear_time():
+    started = time.perf_counter()
+    main_text.best_text("<b>" * 50_000 + "</i><hr></p>" * 50_000 + STORY, WEIGHTS)
+    assert time.perf_counter() - started < 10
+
+
+def test_the_scan_finds_the_best_run():
+    draw = random.Random(4)
+    for _ in range(300):
+        scores = [float(draw.randint(-4, 4)) for _ in range(draw.randint(0, 14))]
+        start, end = main_text.best_run(scores)
+        best = max((sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1)), default=0)
+        assert sum(scores[start:end]) == best
