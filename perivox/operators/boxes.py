@@ -43,14 +43,17 @@ def targets_for_boxes(targets: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def limit_targets(targets: DataFrame, boxes: DataFrame, n: int,
                   order_by: str = "root_id") -> DataFrame:
-    """Trial mode: the first ``n`` distinct targets of each box, ranked.
+    """Trial mode: the first ``n`` distinct targets of each box, ranked by ``order_by``.
 
-    ``row_number() <= n`` lets Spark keep at most ``n`` rows per box on each
-    side of the shuffle.
+    Any column of ``targets`` can give the order; of repeated targets the
+    lowest value counts, and nulls come first.  ``row_number() <= n`` lets
+    Spark keep at most ``n`` rows per box on each side of the shuffle.
     """
-    w = Window.partitionBy("box_id").orderBy(F.col(order_by).asc(), F.col("root_id").asc())
-    return (targets_for_boxes(targets, boxes)
-            .withColumn("target_rank", F.row_number().over(w))
+    rows = (targets.where(F.col("box_id").isNotNull() & F.col("root_id").isNotNull())
+            .join(boxes.select("box_id"), "box_id", "left_semi")
+            .groupBy("box_id", "root_id").agg(F.min(order_by).alias("__order")))
+    w = Window.partitionBy("box_id").orderBy(F.col("__order").asc(), F.col("root_id").asc())
+    return (rows.withColumn("target_rank", F.row_number().over(w))
             .where(F.col("target_rank") <= n)
             .select("box_id", "root_id", F.col("target_rank").cast("int")))
 

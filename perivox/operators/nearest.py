@@ -13,6 +13,10 @@ unsettled sources, replicate those instead.  Each level is checkpointed to
 the session's checkpoint folder, which cuts the lineage of the loop and lets
 a lost executor recompute only the current level.
 
+Where targets crowd in a cell, the sources around it start on finer grids, so
+that most of them meet only the few targets next to them.  A cell that holds
+many sources is split between tasks while a level is joined.
+
 The search carries ids and positions only.  Other columns of the sources are
 written once and joined back to the result.
 
@@ -25,11 +29,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import logging
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from perivox.session import checkpoint_root, materialize
+from perivox.session import checkpoint_root, materialize, setting
 
 _log = logging.getLogger(__name__)
 
@@ -66,7 +71,8 @@ def _explode_neighbours(df: DataFrame) -> DataFrame:
 def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: str,
             keys: Sequence[str] = (), coords: Sequence[str] = ("x", "y", "z"),
             distance_col: str = "distance", initial_edge: float = 5000.0,
-            growth: float = 4.0, search_bounds: Sequence[str] | None = None) -> DataFrame:
+            growth: float = 4.0, search_bounds: Sequence[str] | None = None,
+            crowded: int = 2000) -> DataFrame:
     """For every source row, the nearest target row and its distance.
 
     Returns the columns of ``sources`` plus ``target_id`` and ``distance_col``,
@@ -80,6 +86,9 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
     then maximum) of a region known to hold every target the source could
     match, such as the box both lie in.  They replace a join with the
     bounding boxes of the groups' targets, and are not returned.
+
+    Sources beside a cell of more than ``crowded`` targets start on finer
+    grids; this never changes the result.
     """
     keys = list(keys)
     spark = sources.sparkSession
@@ -138,25 +147,13 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
                                .alias("__reach"))
 
     settled: list[DataFrame] = []
-    edge = float(initial_edge)
-    level = 0
-    while True:
-        if level == 1 and hint_cols and kcols:
-            # The few sources still unsettled learn their group's target
-            # bounds: a group without targets settles now, and a tighter
-            # bound than the hint settles the others sooner.
-            group_bounds = tgt.groupBy(*kcols).agg(*bounds_aggs)
-            group_reach = F.greatest(*[F.greatest(F.abs(F.col(f"__p{a}") - F.col(f"__lo{a}")),
-                                                  F.abs(F.col(f"__p{a}") - F.col(f"__hi{a}")))
-                                       for a in "xyz"])
-            remaining = (remaining.join(group_bounds, kcols, "left")
-                         .withColumn("__reach", F.when(F.col("__lox").isNull(), F.lit(-1.0))
-                                     .otherwise(F.least(F.col("__reach"), group_reach)))
-                         .drop(*[f"__{e}{a}" for e in ("lo", "hi") for a in "xyz"]))
-        pts = remaining.withColumns(_cells("__p", edge))
+
+    def search(pts: DataFrame, edge: float, spread_targets: bool, name: str) -> tuple[DataFrame, int]:
+        """Match sources on one grid; those that are not settled, and their number."""
+        pts = pts.withColumns(_cells("__p", edge))
         cands = tgt.withColumns(_cells("__t", edge))
         on = kcols + ["__cx", "__cy", "__cz"]
-        if level == 0:
+        if spread_targets:
             cands = _explode_neighbours(cands)
             group = on + ["__sid"]
         else:
@@ -182,14 +179,47 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
             F.col("__best").isNotNull() & (F.col("__best.d2") <= F.lit(radius * radius)))
         # The count of unsettled sources is observed while the level is
         # written, so deciding whether to go on costs no extra job.
-        progress = Observation(f"nearest-level{level}")
+        progress = Observation(name)
         best = best.withColumn("__done", done).observe(
             progress, F.count_if(~F.col("__done")).alias("unsettled"))
-        best = materialize(best, f"nearest-level{level}")
+        # The grouping would keep Spark from splitting a cell with many sources.
+        with setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
+            best = materialize(best, name)
         unsettled = progress.get["unsettled"]
-        _log.debug("nearest: level %d, cell edge %.0f, %d unsettled", level, edge, unsettled)
+        _log.debug("%s: cell edge %.0f, %d unsettled", name, edge, unsettled)
         settled.append(best.where(F.col("__done")))
-        remaining = best.where(~F.col("__done")).drop("__best", "__done")
+        return best.where(~F.col("__done")).drop("__best", "__done"), unsettled
+
+    edge = float(initial_edge)
+    cell = kcols + ["__cx", "__cy", "__cz"]
+    crowds = (tgt.withColumns(_cells("__t", edge)).groupBy(*cell).agg(F.count(F.lit(1)).alias("__n"))
+              .where(F.col("__n") > crowded))
+    most = crowds.agg(F.max("__n")).first()[0]
+    if most:
+        around = materialize(_explode_neighbours(crowds).select(*cell).distinct(), "nearest-crowds")
+        placed = materialize(remaining.withColumns(_cells("__p", edge)).join(
+            around.withColumn("__crowd", F.lit(True)), cell, "left").drop("__cx", "__cy", "__cz"), "nearest-placed")
+        close = placed.where(F.col("__crowd")).drop("__crowd")
+        # Targets may lie on a surface, so a finer grid thins them by the square of its step at least.
+        for finer in range(ceil(log(most / crowded) / log(growth ** 2)), 0, -1):
+            close, _ = search(close, edge / growth ** finer, True, f"nearest-finer{finer}")
+        remaining = placed.where(F.col("__crowd").isNull()).drop("__crowd").unionByName(close)
+
+    level = 0
+    while True:
+        if level == 1 and hint_cols and kcols:
+            # The few sources still unsettled learn their group's target
+            # bounds: a group without targets settles now, and a tighter
+            # bound than the hint settles the others sooner.
+            group_bounds = tgt.groupBy(*kcols).agg(*bounds_aggs)
+            group_reach = F.greatest(*[F.greatest(F.abs(F.col(f"__p{a}") - F.col(f"__lo{a}")),
+                                                  F.abs(F.col(f"__p{a}") - F.col(f"__hi{a}")))
+                                       for a in "xyz"])
+            remaining = (remaining.join(group_bounds, kcols, "left")
+                         .withColumn("__reach", F.when(F.col("__lox").isNull(), F.lit(-1.0))
+                                     .otherwise(F.least(F.col("__reach"), group_reach)))
+                         .drop(*[f"__{e}{a}" for e in ("lo", "hi") for a in "xyz"]))
+        remaining, unsettled = search(remaining, edge, level == 0, f"nearest-level{level}")
         if unsettled == 0:
             break
         edge *= growth

@@ -72,6 +72,29 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_a_crowded_cell_is_searched_on_finer_grids(spark, monkeypatch):
+    from perivox.operators import nearest as module
+
+    rng = np.random.default_rng(9)
+    # Half of all points and most chunks lie in one cell of the first grid; ties are common.
+    chunks = [(n, 0, *[float(v) for v in rng.integers(0, 150, 3) * 20]) for n in range(1500)]
+    chunks += [(2000 + n, n % 2, *[float(v) for v in rng.uniform(-60000, 60000, 3)]) for n in range(60)]
+    points = [(n, n % 3 // 2, *[float(v) for v in rng.integers(0, 300, 3) * 10]) for n in range(600)]
+    points += [(1000 + n, n % 3, *[float(v) for v in rng.uniform(-60000, 60000, 3)]) for n in range(600)]
+    points.append((5000, 0, None, 1.0, 1.0))
+    written = []
+    write = module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df, name: written.append(name) or write(df, name))
+    p = spark.createDataFrame(points, "point_id long, g long, x double, y double, z double")
+    c = spark.createDataFrame(chunks, "level2_id long, g long, x double, y double, z double")
+    for keys in (("g",), ()):
+        got = nearest(p, c, "point_id", "level2_id", keys=keys, crowded=50).collect()
+        want = _brute(points, chunks, bool(keys))
+        assert len(got) == len(points)
+        assert {r.point_id: r.level2_id for r in got} == {k: v[0] for k, v in want.items()}
+    assert "nearest-finer1" in written
+
+
 def test_search_bound_hints_give_the_same_result(spark):
     from pyspark.sql import functions as F
 

@@ -158,3 +158,13 @@ def test_label_text_normalisation(spark):
     df = spark.createDataFrame([(r,) for r in raw], "label string")
     got = [r.n for r in df.select(normalise_label_text(F.col("label")).alias("n")).collect()]
     assert got == ["thick/myelin", "glia", "thick/myelin", "soma", "axon?", None]
+
+
+def test_trial_targets_by_another_column(spark):
+    from perivox.operators.boxes import limit_targets
+
+    targets = spark.createDataFrame([(1, 10, 5.0), (1, 11, 2.0), (1, 12, 3.0), (1, 10, 1.0), (2, 13, 0.0)],
+                                    "box_id long, root_id long, priority double")
+    boxes = spark.createDataFrame([(1,)], "box_id long")
+    found = limit_targets(targets, boxes, 2, order_by="priority").collect()
+    assert sorted(map(tuple, found)) == [(1, 10, 1), (1, 11, 2)]
