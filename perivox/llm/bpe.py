@@ -104,9 +104,10 @@ class Vocabulary:
         self.flat = np.zeros(0, np.int32)
         self.lengths = np.zeros(0, np.int64)
 
-    def contract(self, words: list[bytes]) -> list[np.ndarray]:
-        """The tokens of every word, by the recursive query."""
-        found, sizes = [], np.array([len(word) for word in words], np.int64)
+    def contract_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words in one array, and how many each word has, by the recursive query."""
+        flat, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        sizes = np.array([len(word) for word in words], np.int64)
         query = (np.cumsum(sizes) - sizes) // QUERY_BYTES
         for start, end in zip(starts := np.flatnonzero(np.diff(query, prepend=-1)), [*starts[1:], len(words)]):
             word = np.repeat(np.arange(end - start, dtype=np.int32), sizes[start:end])
@@ -114,9 +115,14 @@ class Vocabulary:
                 "word": word, "pos": np.arange(len(word), dtype=np.int32),
                 "token": self.byte_ranks[np.frombuffer(b"".join(words[start:end]), np.uint8)]}))
             rows = self.tables.sql(CONTRACT).to_arrow_table()
-            counts = np.bincount(rows["word"].to_numpy(), minlength=end - start)
-            found += np.split(rows["token"].to_numpy(), np.cumsum(counts)[:-1])
-        return found
+            flat.append(rows["token"].to_numpy())
+            lengths.append(np.bincount(rows["word"].to_numpy(), minlength=end - start))
+        return np.concatenate(flat), np.concatenate(lengths)
+
+    def contract(self, words: list[bytes]) -> list[np.ndarray]:
+        """The tokens of every word."""
+        flat, lengths = self.contract_all(words)
+        return np.split(flat, np.cumsum(lengths)[:-1]) if words else []
 
     def contract_long(self, word: bytes) -> np.ndarray:
         """The tokens of one long word: its pieces are encoded apart and joined two by two."""
@@ -152,13 +158,14 @@ class Vocabulary:
 
     def learn(self, words: list[str]) -> None:
         """Encode new words and remember their tokens."""
+        # Long words come last, so that all others stay in one array.
+        words = sorted(words, key=lambda word: len(word.encode()) > LONG_WORD)
         encoded = [word.encode() for word in words]
-        tokens = self.contract([word if len(word) <= LONG_WORD else b"" for word in encoded])
-        tokens = [self.contract_long(word) if len(word) > LONG_WORD else found
-                  for word, found in zip(encoded, tokens)]
+        tokens, lengths = self.contract_all([word for word in encoded if len(word) <= LONG_WORD])
+        long = [self.contract_long(word) for word in encoded[len(lengths):]]
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.flat = np.concatenate([self.flat, *tokens])
-        self.lengths = np.concatenate([self.lengths, [len(found) for found in tokens]]).astype(np.int64)
+        self.flat = np.concatenate([self.flat, tokens, *long])
+        self.lengths = np.concatenate([self.lengths, lengths, np.array([len(found) for found in long], np.int64)])
 
     def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and where each text ends in it."""
