@@ -237,3 +237,26 @@ def nearest(sources: DataFrame, targets: DataFrame, source_id: str, target_id: s
                           target_id, distance_col)
     same = [F.col(c).eqNullSafe(F.col(f"__found_{i}")) for i, c in enumerate(ids)]
     return whole.join(found, same).select(*src_cols, target_id, distance_col)
+
+
+def outdated_matches(points: DataFrame, replaced: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of ``points`` whose nearest chunk can have changed.
+
+    ``points`` have been matched before: they hold ``level2_id`` and
+    ``distance_to_level2``.  Outdated are those of a chunk in ``replaced``,
+    those without a chunk whose object now has one in ``arrived``, and those
+    that are as close to an arrived chunk as to their own, or closer.  Each is
+    looked for no further away than its own chunk.
+    """
+    group, own = ["box_id", "root_id"], F.col("distance_to_level2")
+    lost = points.join(replaced.select("level2_id"), "level2_id", "left_semi")
+    others = (points.join(replaced.select("level2_id"), "level2_id", "left_anti")
+              .join(arrived, group, "left_semi"))
+    bounds = {f"{side}_{a}": F.col(a) + sign * own for side, sign in (("from", -1), ("to", 1)) for a in "xyz"}
+    around = others.where(own.isNotNull()).select(
+        *group, "point_id", "x", "y", "z", *[c.alias(name) for name, c in bounds.items()])
+    found = nearest(around, arrived, "point_id", "level2_id", keys=group, distance_col="found_distance",
+                    search_bounds=list(bounds)).select(*group, "point_id", "found_distance")
+    closer = (others.join(found, [*group, "point_id"]).where(F.col("found_distance") <= own)
+              .drop("found_distance"))
+    return (lost.unionByName(others.where(own.isNull())).unionByName(closer)).select(*points.columns)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from perivox.functions.labels import argmax_label, posterior_column
 
 CHUNK_KEY = ["box_id", "root_id", "level2_id"]
+# Posteriors as they are summed: far finer than a double near one, with room for 10^12 points.
+EXACT = "decimal(28,26)"
 
 
 def within_distance(point_features: DataFrame, max_nm: float,
@@ -18,20 +22,53 @@ def within_distance(point_features: DataFrame, max_nm: float,
     return point_features.where(F.col(distance_col) <= F.lit(float(max_nm)))
 
 
-def pool_posteriors(point_features: DataFrame, classes: Sequence[str],
-                    max_nm: float) -> DataFrame:
-    """Count and unweighted mean posterior of the pooled points of each chunk.
+def pooled_sums(point_features: DataFrame, classes: Sequence[str], max_nm: float) -> DataFrame:
+    """Point counts and posterior sums of each chunk's pooled points.
 
-    The chunk label is the argmax of the means (a soft vote), the first class
-    winning a tie.  Partial aggregation runs before the shuffle, so one row
-    per chunk and map task crosses the network.
+    ``n_scored`` counts the points with posteriors and ``n_nan`` those whose
+    posteriors are NaN, which have no part in the sums.  Sums are decimals:
+    they come out the same in any order of adding, and points can be taken
+    out again (:func:`update_sums`).  Partial aggregation runs before the
+    shuffle, so one row per chunk and map task crosses the network.
     """
     names = [posterior_column(c) for c in classes]
-    pooled = (within_distance(point_features, max_nm)
-              .groupBy(*CHUNK_KEY)
-              .agg(F.count(F.lit(1)).alias("n_embedding_pts"),
-                   *[F.avg(n).alias(n) for n in names]))
-    return pooled.withColumn("pred_label", argmax_label([F.col(n) for n in names], classes))
+    invalid = reduce(or_, [F.isnan(n) for n in names])
+    scored = reduce(or_, [F.col(n).isNotNull() for n in names])
+    return (within_distance(point_features, max_nm)
+            .groupBy(*CHUNK_KEY)
+            .agg(F.count(F.lit(1)).alias("n_embedding_pts"),
+                 F.count_if(scored).alias("n_scored"), F.count_if(invalid).alias("n_nan"),
+                 *[F.sum(F.when(~F.isnan(n), F.col(n).cast(EXACT))).alias(n) for n in names]))
+
+
+def update_sums(sums: DataFrame, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """``sums`` with those of new points added and those of points that left taken out.
+
+    The result equals the sums of all present points; chunks without any drop out.
+    """
+    totals = [c for c in sums.columns if c not in CHUNK_KEY]
+    less = withdrawn.select(*CHUNK_KEY, *[F.negative(c).alias(c) for c in totals])
+    return (sums.unionByName(added).unionByName(less).groupBy(*CHUNK_KEY)
+            .agg(*[F.sum(c).alias(c) for c in totals]).where("n_embedding_pts > 0"))
+
+
+def means_of_sums(sums: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Count, mean posteriors and label of each chunk of :func:`pooled_sums`.
+
+    The label is the argmax of the means (a soft vote), the first class
+    winning a tie.
+    """
+    names = [posterior_column(c) for c in classes]
+    means = [F.when(F.col("n_nan") > 0, F.lit(float("nan")))
+             .otherwise(F.col(n).cast("double") / F.nullif("n_scored", F.lit(0))).alias(n) for n in names]
+    return (sums.select(*CHUNK_KEY, "n_embedding_pts", *means)
+            .withColumn("pred_label", argmax_label([F.col(n) for n in names], classes)))
+
+
+def pool_posteriors(point_features: DataFrame, classes: Sequence[str],
+                    max_nm: float) -> DataFrame:
+    """Count, unweighted mean posteriors and label of the pooled points of each chunk."""
+    return means_of_sums(pooled_sums(point_features, classes, max_nm), classes)
 
 
 def attach_chunk_predictions(box_chunks: DataFrame, pooled: DataFrame) -> DataFrame:

@@ -79,6 +79,14 @@ class FeatureExtraction:
             return self._model
         return LinearModel.from_table(self._model)
 
+    def with_tables(self, **tables: DataFrame) -> "FeatureExtraction":
+        """An extraction with the same settings, in which the named tables are others."""
+        given = {name: getattr(self, name) for name in ("boxes", "targets", "points", "chunks")}
+        return FeatureExtraction(
+            **{**given, **tables}, model=self.model, resolution=self.resolution,
+            threshold_nm=self.threshold_nm, components=self.components,
+            keep_embedding=self.keep_embedding, closed=self.closed, cell_edge_nm=self.cell_edge_nm)
+
     @property
     def classes(self) -> tuple[str, ...]:
         return self.model.classes
