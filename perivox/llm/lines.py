@@ -23,9 +23,12 @@ SIMILARITY = 0.8
 # Bands of the signature and hashes in each: lines at the similarity above
 # agree in at least one with a probability of 1 - (1 - 0.8 ** 4) ** 8 = 0.99.
 BANDS, ROWS = 8, 4
-# Lines are cut into chunks that overlap by a shingle less one character, so
-# that taking a shingle out never scans a long line from its start.
-CHUNK = 64
+# Lines are cut into chunks that overlap by a shingle less one character, which
+# bounds the memory that a long line takes.
+CHUNK = 1024
+# Bytes of a character in UTF-32: with a fixed width, a shingle is taken out
+# without counting characters from the start.
+WIDTH = 4
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
@@ -38,9 +41,19 @@ def occurrences(documents: DataFrame, id_column: str, text_column: str) -> DataF
 
 
 def _chunks(line: str) -> Column:
-    """Overlapping chunks of a line that together hold each of its shingles once."""
-    return F.regexp_extract_all(
-        line, F.lit(rf"(?s)(?=(.{{{SHINGLE},{CHUNK + SHINGLE - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
+    """Overlapping chunks of a line, in UTF-32, that together hold each of its shingles once."""
+    return F.transform(F.regexp_extract_all(
+        line, F.lit(rf"(?s)(?=(.{{{SHINGLE},{CHUNK + SHINGLE - 1}}})).{{1,{CHUNK}}}"), F.lit(1)),
+        lambda chunk: F.encode(chunk, "UTF-32"))
+
+
+def _starts(chunk: Column) -> Column:
+    """Where the shingles of a chunk start, in bytes from one on."""
+    return F.sequence(F.lit(1), F.length(chunk) - (SHINGLE * WIDTH - 1), F.lit(WIDTH))
+
+
+def _shingle(chunk: Column, start: Column) -> Column:
+    return F.substring(chunk, start, F.lit(SHINGLE * WIDTH))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
@@ -52,9 +65,8 @@ def signatures(lines: DataFrame) -> DataFrame:
     """
     masks = [random.Random(k).getrandbits(32) - 2 ** 31 for k in range(BANDS * ROWS)]
     chunks = lines.select("key", F.explode(_chunks("line")).alias("chunk"))
-    shingles = chunks.select("key", "chunk", F.explode(
-        F.sequence(F.lit(1), F.length("chunk") - (SHINGLE - 1))).alias("at"))
-    hashed = shingles.select("key", F.hash(F.substring("chunk", F.col("at"), F.lit(SHINGLE))).alias("h"))
+    shingles = chunks.select("key", "chunk", F.explode(_starts(F.col("chunk"))).alias("at"))
+    hashed = shingles.select("key", F.hash(_shingle(F.col("chunk"), F.col("at"))).alias("h"))
     signed = hashed.groupBy("key").agg(*[
         F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks)])
     return signed.select("key", F.array(*[
@@ -65,8 +77,7 @@ def signatures(lines: DataFrame) -> DataFrame:
 def _shingles(line: str) -> Column:
     """The set of a line's eight-character shingles, as 64-bit hashes."""
     return F.array_distinct(F.flatten(F.transform(_chunks(line), lambda chunk: F.transform(
-        F.sequence(F.lit(1), F.length(chunk) - (SHINGLE - 1)),
-        lambda at: F.xxhash64(F.substring(chunk, at, F.lit(SHINGLE)))))))
+        _starts(chunk), lambda at: F.xxhash64(_shingle(chunk, at))))))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
