@@ -95,6 +95,27 @@ def test_a_crowded_cell_is_searched_on_finer_grids(spark, monkeypatch):
     assert "nearest-finer1" in written
 
 
+def test_no_side_of_the_search_is_gathered_for_a_broadcast(spark, monkeypatch):
+    from perivox.operators import nearest as module
+
+    points, chunks = _case(5)
+    plans = {}
+    write = module.materialize
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(module, "materialize", kept)
+    p = spark.createDataFrame(points, "point_id long, g long, x double, y double, z double")
+    c = spark.createDataFrame(chunks, "level2_id long, g long, x double, y double, z double")
+    bounds = ["lx", "ly", "lz", "hx", "hy", "hz"]
+    p = p.selectExpr("*", *[f"{-1e6 if b[0] == 'l' else 2e6}D AS {b}" for b in bounds])
+    nearest(p, c, "point_id", "level2_id", keys=("g",), initial_edge=3000.0, search_bounds=bounds)
+    for level in ("nearest-level0", "nearest-level2"):
+        assert "SortMergeJoin" in plans[level] and "Broadcast" not in plans[level]
+
+
 def test_search_bound_hints_give_the_same_result(spark):
     from pyspark.sql import functions as F
 
