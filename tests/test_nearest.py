@@ -116,6 +116,25 @@ def test_no_side_of_the_search_is_gathered_for_a_broadcast(spark, monkeypatch):
         assert "SortMergeJoin" in plans[level] and "Broadcast" not in plans[level]
 
 
+def test_a_point_meets_the_chunks_of_a_cell_in_lists(spark, monkeypatch):
+    from perivox.operators import nearest as module
+
+    p = spark.range(20).selectExpr("id AS point_id", "id * 1D AS x", "0D AS y", "0D AS z")
+    c = spark.range(100).selectExpr("id AS level2_id", "id % 50 * 1D AS x", "0D AS y", "0D AS z")
+    monkeypatch.setattr(module, "LISTED", 30)
+    sizes, write = [], module.write_scratch
+
+    def counted(df, name):
+        written = write(df, name)
+        sizes.extend(len(r["__around"]) for r in written[0].collect())
+        return written
+
+    monkeypatch.setattr(module, "write_scratch", counted)
+    found = {r.point_id: (r.level2_id, r.distance) for r in nearest(p, c, "point_id", "level2_id").collect()}
+    assert found == {i: (i, 0.0) for i in range(20)}
+    assert max(sizes) == 30
+
+
 def test_search_bound_hints_give_the_same_result(spark):
     from pyspark.sql import functions as F
 
