@@ -28,13 +28,15 @@ def _drawn(crowded: DataFrame) -> DataFrame:
     """``key`` and ``other``: every key of a band with a few that are drawn from it.
 
     Those are the lowest under different masks, so that no band is gathered.
+    Bands with much the same members draw the same ones, which a key gets once.
     """
     masks = [random.Random(k).getrandbits(63) for k in range(DRAWN)]
     lowest = crowded.groupBy("band").agg(*[
         F.min(F.col("key").bitwiseXOR(F.lit(mask))).alias(f"k{k}") for k, mask in enumerate(masks)])
     drawn = F.array(*[F.col(f"k{k}").bitwiseXOR(F.lit(mask)) for k, mask in enumerate(masks)])
-    return crowded.join(lowest.select("band", drawn.alias("drawn")), "band").select(
-        "key", F.explode("drawn").alias("other")).where("key != other")
+    met = crowded.join(lowest.select("band", drawn.alias("drawn")), "band").groupBy("key").agg(
+        F.array_distinct(F.flatten(F.collect_set("drawn"))).alias("drawn"))
+    return met.select("key", F.explode("drawn").alias("other")).where("key != other")
 
 
 def _pairs(shared: DataFrame) -> DataFrame:

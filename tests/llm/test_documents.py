@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from perivox.llm import bpe, exact_dedup, grammar, lines, packing, pii, quality, simhash, tokens
+from perivox.llm import bpe, candidates, exact_dedup, grammar, lines, packing, pii, quality, simhash, tokens
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -229,6 +229,12 @@ def test_many_variants_of_one_phrase_are_all_connected(spark):
     assert expected and all(component.get(a, a) == component.get(b, b) for a, b in expected)
 
 
+def test_bands_with_the_same_members_are_compared_once(spark):
+    crowded = spark.range(40).selectExpr("id AS key", "explode(array(1L, 2L, 3L)) AS band")
+    pairs = candidates._drawn(crowded).collect()
+    assert len(pairs) == len(set(pairs)) > 0
+
+
 def test_personal_data(spark, documents, nothing):
     trees = pii.train(spark)
     found = {r.doc_id: r for r in pii.find(documents, trees).collect()}
