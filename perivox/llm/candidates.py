@@ -9,7 +9,6 @@ similar pair.
 
 from __future__ import annotations
 
-import random
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -20,23 +19,31 @@ from perivox.session import discard, materialize, write_scratch
 
 # Members of a band up to which all are compared with one another.
 CROWDED = 32
-# Members that every one in a larger band is compared with.
+# Members that are drawn from a larger band.
 DRAWN = 6
+# Of those drawn from all its bands, the number that a member is compared with.
+CLOSEST = 12
 
 
 def _drawn(crowded: DataFrame) -> DataFrame:
     """``key`` and ``other``: every key of a band with a few that are drawn from it.
 
-    Those are the lowest under different masks, so that no band is gathered.
-    Bands with much the same members draw the same ones, which a key gets once.
+    Those are members that share many bands with others, which most variants of
+    one thing resemble.  Among equals each is the highest of another hash, so that
+    no band is gathered.  Of all that its bands draw, a key gets the few that it
+    shares most of them with.
     """
-    masks = [random.Random(k).getrandbits(63) for k in range(DRAWN)]
-    lowest = crowded.groupBy("band").agg(*[
-        F.min(F.col("key").bitwiseXOR(F.lit(mask))).alias(f"k{k}") for k, mask in enumerate(masks)])
-    drawn = F.array(*[F.col(f"k{k}").bitwiseXOR(F.lit(mask)) for k, mask in enumerate(masks)])
-    met = crowded.join(lowest.select("band", drawn.alias("drawn")), "band").groupBy("key").agg(
-        F.array_distinct(F.flatten(F.collect_set("drawn"))).alias("drawn"))
-    return met.select("key", F.explode("drawn").alias("other")).where("key != other")
+    company = crowded.groupBy("key").agg(F.count("*").alias("shares"))
+    ranked = crowded.join(company, "key").withColumn("shares", F.floor(F.log2("shares") * 2))
+    typical = ranked.groupBy("band").agg(*[F.max_by("key", F.shiftleft("shares", 50) + F.shiftrightunsigned(
+        F.xxhash64(F.lit(k), "key"), 14)).alias(f"k{k}") for k in range(DRAWN)])
+    drawn = F.array(*[f"k{k}" for k in range(DRAWN)])
+    met = crowded.join(typical.select("band", drawn.alias("drawn")), "band").groupBy("key").agg(
+        F.flatten(F.collect_list("drawn")).alias("drawn"))
+    often = F.transform(F.array_distinct("drawn"), lambda other: F.struct(
+        F.size(F.filter("drawn", lambda one: one == other)).alias("times"), other.alias("other")))
+    closest = met.select("key", F.explode(F.slice(F.sort_array(often, asc=False), 1, CLOSEST)).alias("found"))
+    return closest.select("key", "found.other").where("key != other")
 
 
 def _pairs(shared: DataFrame) -> DataFrame:
@@ -110,6 +117,22 @@ def _search(signed: DataFrame, verify: Callable[[DataFrame], DataFrame],
     return links, linked, rest
 
 
+def merge_components(linked: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` after ``links`` have joined components of ``linked``.
+
+    Only whole components are connected, so that this costs what ``links`` has
+    and not what is linked already.
+    """
+    between = links
+    for side in ("a", "b"):
+        between = between.join(linked.toDF(side, f"{side}_component"), side, "left").withColumn(
+            side, F.coalesce(f"{side}_component", side)).drop(f"{side}_component")
+    merged = materialize(connected_components(between.select("a", "b")), "merged")
+    old = linked.join(merged.toDF("component", "merged"), "component", "left").select(
+        "node", F.coalesce("merged", "component").alias("component"))
+    return old.union(merged.join(linked, "node", "left_anti").select("node", "component"))
+
+
 def similar_links(signed: DataFrame, verify: Callable[[DataFrame], DataFrame],
                   shingle_sets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar items which share a band.
@@ -130,6 +153,4 @@ def similar_components(signed: DataFrame, verify: Callable[[DataFrame], DataFram
                        shingle_sets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """``node`` and ``component`` of all items that ``similar_links`` connects with another."""
     links, linked, rest = _search(signed, verify, shingle_sets, similarity)
-    if rest is not None:  # a link to its component stands for all that an item has so far
-        links = linked.toDF("a", "b").union(rest)
-    return connected_components(links)
+    return connected_components(links) if rest is None else merge_components(linked, rest)

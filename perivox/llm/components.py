@@ -51,5 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # A node without a pair left keeps its number, mixed like the others.
         labels = labels.join(step.withColumnRenamed("a", "label"), "label", "left").select(
             "node", F.coalesce("to", _mix(F.col("label"))).alias("label"))
+    # Written because both sides of the join read it: each would repeat all steps.
+    labels = materialize(labels, "labels")
     first = labels.groupBy("label").agg(F.min("node").alias("component"))
     return labels.join(first, "label").select("node", "component")

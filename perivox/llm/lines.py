@@ -10,12 +10,12 @@ first line in the corpus stays.  Everything is a built-in Spark function.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perivox.llm.candidates import similar_links
-from perivox.llm.components import connected_components
+from perivox.llm.candidates import similar_components, similar_links
 from perivox.session import materialize
 
 SHINGLE = 8
@@ -90,12 +90,8 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return materialize(compared.where(alike).select("a", "b"), "line-links")
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``a``, ``b`` between lines whose exact Jaccard similarity is high enough.
-
-    They connect all similar lines that share a band, but not every such pair
-    has a link of its own.
-    """
+def _searched(search: Callable[..., DataFrame], lines: DataFrame, similarity: float) -> DataFrame:
+    """What ``search`` makes of the lines' signatures and their exact similarities."""
     texts: list[DataFrame] = []
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -105,10 +101,19 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                 lines.select("key", "line").join(keys, "key").dropDuplicates(["key"]), "line-texts"))
         return _alike(pairs, texts[0], similarity)
 
-    return similar_links(signatures(lines), verify, lambda keys: texts[0].join(keys, "key").select(
+    return search(signatures(lines), verify, lambda keys: texts[0].join(keys, "key").select(
         "key", _shingles("line").alias("shingles")), similarity)
 
 
+def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``a``, ``b`` between lines whose exact Jaccard similarity is high enough.
+
+    They connect all similar lines that share a band, but not every such pair
+    has a link of its own.
+    """
+    return _searched(similar_links, lines, similarity)
+
+
 def deduplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
     """``documents`` without lines that an earlier line equals or nearly equals.
@@ -120,7 +125,7 @@ def deduplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
     this function, so ids should be unique; a null id comes first.
     """
     lines = occurrences(documents, id_column, text_column).where(F.col("line").rlike(NOT_BLANK))
-    linked = connected_components(similar_lines(lines, similarity))
+    linked = _searched(similar_components, lines, similarity)
     placed = (lines.select("id", "place", "key")
               .join(linked.withColumnRenamed("node", "key"), "key", "left")
               .select("id", "place", F.coalesce("component", "key").alias("group")))

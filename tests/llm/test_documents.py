@@ -235,6 +235,21 @@ def test_bands_with_the_same_members_are_compared_once(spark):
     assert len(pairs) == len(set(pairs)) > 0
 
 
+def test_crowded_bands_draw_the_members_that_share_most_bands(spark):
+    members = {band: [*range(4), *range(band * 100, band * 100 + 40)] for band in range(1, 17)}
+    crowded = spark.createDataFrame([(band, key) for band, keys in members.items() for key in keys],
+                                    "band long, key long")
+    assert {r.other for r in candidates._drawn(crowded).collect()} <= set(range(4))
+
+
+def test_links_between_components_rename_all_their_nodes(spark):
+    linked = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], "node long, component long")
+    links = spark.createDataFrame([(2, 6), (3, 6), (10, 11)], "a long, b long")
+    found = candidates.merge_components(linked, links).collect()
+    assert sorted((r.node, r.component) for r in found) == [
+        (1, 1), (2, 1), (3, 1), (5, 1), (6, 1), (8, 8), (9, 8), (10, 10), (11, 10)]
+
+
 def test_personal_data(spark, documents, nothing):
     trees = pii.train(spark)
     found = {r.doc_id: r for r in pii.find(documents, trees).collect()}
